@@ -10,7 +10,7 @@ import datetime as dt
 import uuid
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -57,39 +57,61 @@ def _literal(value) -> str:
     return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def replace_partition(df: DataFrame, table: str, spec: Mapping[str, object], **create_options: str) -> None:
+def table_location(spark: SparkSession, table: str) -> str:
+    """Storage location of ``table`` as recorded in the catalog."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {quote(table)}").where("col_name = 'Location'").collect()
+    if not rows:
+        raise ValueError(f"{table} has no storage location")
+    return rows[0].data_type
+
+
+def replace_partition(
+    df: DataFrame, table: str, spec: Mapping[str, object], format: str = "parquet", **options: str
+) -> int:
     """Replace exactly one partition of ``table`` with ``df``; every other partition is untouched.
 
-    Rows of ``df`` outside ``spec`` are rejected before anything is written.  A missing table is created
-    (partitioned by the keys of ``spec``).  Replacing runs ``INSERT OVERWRITE ... PARTITION`` with fixed
-    values, the one form that leaves the other partitions of a file-source table in place; the
-    ``replaceWhere`` writer option and dynamic overwrite through ``saveAsTable`` erase them.
-    Rerunning with the same rows leaves the table as one run would.
+    A row of ``df`` outside ``spec`` fails the job before anything is committed (the check runs inside
+    the write, as a ``raise_error`` guard).  The rows go to the table's folder with dynamic partition
+    overwrite: files are staged and the partition folder is swapped only when the job commits, so a
+    failed run leaves the old partition in place.  Empty input clears the partition.  A missing table is
+    created, partitioned by the keys of ``spec``.  Rerunning with the same rows leaves the table as one
+    run would.  Returns the number of rows written.
+
+    (The ``replaceWhere`` writer option and overwriting ``saveAsTable`` both erase the other partitions
+    of a file-source table, which is why neither is used.)
     """
-    spark = df.sparkSession
     if not spec:
         raise PartitionSpecError("a partition replacement needs at least one partition value")
+    spark = df.sparkSession
     in_spec = None
     for col, value in spec.items():
         cond = F.col(col).eqNullSafe(F.lit(value))
         in_spec = cond if in_spec is None else in_spec & cond
-    outside = ~in_spec
-    stray = df.where(outside).limit(1).count()
-    if stray:
-        raise PartitionSpecError(f"rows outside partition {dict(spec)} handed to {table}")
+    message = f"row outside partition {dict(spec)} handed to {table}"
+    checked = df.where(F.when(in_spec, F.lit(True)).otherwise(F.raise_error(F.lit(message))))
+    written = Observation(f"replace_{uuid.uuid4().hex}")
     if not spark.catalog.tableExists(table):
-        fmt = create_options.pop("format", "parquet")
-        save_table(df, table, fmt, "error", list(spec), **create_options)
-        return
-    columns = [c for c in spark.table(table).columns if c not in spec]
-    view = f"_replace_{uuid.uuid4().hex}"
-    df.select(*columns).createOrReplaceTempView(view)
-    try:
-        fixed = ", ".join(f"{quote(k)} = {_literal(v)}" for k, v in spec.items())
-        cols = ", ".join(quote(c) for c in columns)
-        spark.sql(f"INSERT OVERWRITE TABLE {quote(table)} PARTITION ({fixed}) SELECT {cols} FROM {quote(view)}")
-    finally:
-        spark.catalog.dropTempView(view)
+        save_table(checked.observe(written, F.count(F.lit(1)).alias("rows")), table, format, "error", list(spec), **options)
+        return written.get["rows"]
+    columns = spark.table(table).columns
+    (
+        checked.select(*columns)
+        .observe(written, F.count(F.lit(1)).alias("rows"))
+        .write.format(format)
+        .options(**options)
+        .mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*spec)
+        .save(table_location(spark, table))
+    )
+    fixed = ", ".join(f"{quote(k)} = {_literal(v)}" for k, v in spec.items())
+    rows = written.get["rows"]
+    if rows:
+        spark.sql(f"ALTER TABLE {quote(table)} ADD IF NOT EXISTS PARTITION ({fixed})")
+    else:
+        spark.sql(f"ALTER TABLE {quote(table)} DROP IF EXISTS PARTITION ({fixed})")
+    spark.catalog.refreshTable(table)
+    return rows
 
 
 def register_external(
