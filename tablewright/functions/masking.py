@@ -9,6 +9,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablewright.shipping import ship_by_value
+
+ship_by_value(__name__)
+
 
 def mask_keep_last(col: Column | str, keep: int = 4, char: str = "*") -> Column:
     """Replace every character but the last ``keep`` by ``char``.

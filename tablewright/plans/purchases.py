@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablewright.operators import baskets, sequences
+from tablewright.operators import baskets, mining, sequences
 from tablewright.operators.aggregates import top_n
 from tablewright.sources import schemas
 from tablewright.sources.tables import read_declared, read_table
@@ -195,3 +195,63 @@ def purchase_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_customer.select("customer", F.explode(labels).alias("segment"))
 
 
+
+
+# Share of customers a model set must reach to be frequent, and the confidence a rule must reach.
+FREQUENT_SHARE = 0.05
+RULE_CONFIDENCE = 0.3
+RECOMMENDATIONS = 5
+
+
+def _customer_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's set of distinct models (rows with NULL customer or model ignored)."""
+    known = _purchases(spark, data_dir).where(F.col("customer").isNotNull() & F.col("product_model").isNotNull())
+    return baskets.item_sets(known, "customer", "product_model", out="models")
+
+
+def approx_distinct_models_per_customer(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
+    """HyperLogLog++ estimate of distinct models per customer (0 when all its models are NULL)."""
+    p = _purchases(spark, data_dir).where(F.col("customer").isNotNull())
+    return p.groupBy("customer").agg(
+        F.approx_count_distinct("product_model", rsd).cast("double").alias("distinct_models_estimate")
+    )
+
+
+def model_co_purchase_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every pair of different models bought by a common customer: the number of such customers."""
+    pairs = mining.pair_counts(_customer_sets(spark, data_dir), "models")
+    return pairs.select(
+        F.col("item_a").alias("model_a"), F.col("item_b").alias("model_b"), F.col("sets").alias("customers")
+    )
+
+
+def _frequent_sets(spark: SparkSession, data_dir: str, share: float) -> tuple[DataFrame, int]:
+    sets = _customer_sets(spark, data_dir)
+    n = sets.count()
+    return mining.frequent_itemsets(sets, "models", mining.min_support_count(n, share), n), n
+
+
+def frequent_model_sets(spark: SparkSession, data_dir: str, share: float = FREQUENT_SHARE) -> DataFrame:
+    """All model sets bought together by at least ``share`` of customers (any size)."""
+    found, _ = _frequent_sets(spark, data_dir, share)
+    return found.select(F.col("items").alias("models"), "set_size", F.col("support").alias("customers"))
+
+
+def model_association_rules(
+    spark: SparkSession, data_dir: str, share: float = FREQUENT_SHARE, min_confidence: float = RULE_CONFIDENCE
+) -> DataFrame:
+    """Rules 'customers who bought these models also bought that one' from the frequent model sets."""
+    found, n = _frequent_sets(spark, data_dir, share)
+    return mining.association_rules(found, n, min_confidence)
+
+
+def model_recommendations(spark: SparkSession, data_dir: str, k: int = RECOMMENDATIONS) -> DataFrame:
+    """For each customer, the ``k`` models they have not bought that implicit-feedback ALS, trained on
+    all purchase counts, scores highest.  Columns: customer, rank, product_model, score."""
+    counts = (
+        _purchases(spark, data_dir)
+        .where(F.col("customer").isNotNull() & F.col("product_model").isNotNull())
+        .groupBy("customer", "product_model")
+        .agg(F.count("*").cast("float").alias("strength"))
+    )
+    return mining.recommend_unseen(counts, "customer", "product_model", k)
