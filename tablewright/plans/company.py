@@ -50,10 +50,11 @@ def valid_documents(feed: DataFrame) -> DataFrame:
     return parsed_feed(feed).where("valid").select("feed_id", "received_at", "id", "properties", "employees")
 
 
-def flat_employees(docs: DataFrame, outer: bool = False) -> DataFrame:
-    """One row per employee element: ``feed_id, id, company_name, store_size, employee_id, employee_name``."""
+def flat_employees(docs: DataFrame, outer: bool = False, extra: tuple[str, ...] = ()) -> DataFrame:
+    """One row per employee element: ``feed_id, id, company_name, store_size, employee_id, employee_name``
+    followed by any ``extra`` document columns."""
     return nested.flatten_documents(
-        docs.select("feed_id", "id", "properties", "employees"), "employees", FLAT_NAMES, outer=outer
+        docs.select("feed_id", "id", "properties", "employees", *extra), "employees", FLAT_NAMES, outer=outer
     )
 
 
@@ -226,10 +227,7 @@ def company_docs_replace_day(spark: SparkSession, data_dir: str, rerun: dt.date
     _ensure_database(spark)
     if spark.catalog.tableExists(DAILY_TABLE):
         spark.sql(f"DROP TABLE {catalog.quote(DAILY_TABLE)}")
-    docs = valid_documents(feed)
-    flat = nested.flatten_documents(
-        docs.select("feed_id", "id", "properties", "employees", "received_at"), "employees", FLAT_NAMES
-    )
+    flat = flat_employees(valid_documents(feed), extra=("received_at",))
     for day in [*days, rerun]:
         daily_load(flat, DAILY_TABLE, day)
     return spark.table(catalog.quote(DAILY_TABLE))
