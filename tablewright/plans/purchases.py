@@ -12,7 +12,7 @@ from tablewright.operators import baskets, mining, sequences
 from tablewright.operators.aggregates import top_n
 from tablewright.sources import schemas
 from tablewright.sources.tables import read_declared, read_table
-from tablewright.session import table_path
+from tablewright.session import new_run_dir, table_path
 
 # Models the segment and upgrade jobs look for.
 OLD_MODEL = "orbit 13"
@@ -255,3 +255,13 @@ def model_recommendations(spark: SparkSession, data_dir: str, k: int = RECOMMEND
         .agg(F.count("*").cast("float").alias("strength"))
     )
     return mining.recommend_unseen(counts, "customer", "product_model", k)
+
+
+def purchases_parquet_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write purchases as Parquet (twice, in overwrite mode: one copy remains) and read them back under
+    the declared schema."""
+    out = f"{new_run_dir(spark, 'purchases-parquet')}/purchases"
+    purchases = _purchases(spark, data_dir)
+    for _ in range(2):
+        purchases.write.mode("overwrite").parquet(out)
+    return read_declared(spark, out, schemas.PURCHASES, strict=True)
