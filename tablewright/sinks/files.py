@@ -3,7 +3,8 @@
 Spark's CSV defaults trim spaces, turn empty strings into NULL and split rows at embedded newlines;
 the JSON and CSV defaults drop timestamp microseconds.  ``CSV_EXACT`` and ``JSON_EXACT`` fix that:
 NULL is written as ``\\N`` (empty stays ``""``), white space is kept, quotes are doubled, timestamps carry
-six fraction digits.  Read CSV back with the same options (plus ``multiLine``) to recover every value.
+six fraction digits.  Empty strings keep Spark's defaults: written as ``""`` and read back as empty.
+Read CSV back with the same options (plus ``multiLine``) to recover every value.
 """
 
 from __future__ import annotations
@@ -19,7 +20,6 @@ _MICROS_NTZ = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 CSV_EXACT = {
     "header": "true",
     "nullValue": "\\N",
-    "emptyValue": '""',
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
