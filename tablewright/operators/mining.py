@@ -76,16 +76,16 @@ def min_support_count(n_sets: int, share: float) -> int:
 
 
 def frequent_itemsets(sets: DataFrame, items: str, min_count: int, n_sets: int) -> DataFrame:
-    """All non-empty itemsets held by at least ``min_count`` of the ``n_sets`` sets, via Spark's
-    parallel FP-growth.  Returns ``items`` (sorted), ``set_size`` and ``support`` (a count)."""
+    """All non-empty itemsets held by at least ``min_count`` of the ``n_sets`` sets (``n_sets`` must be
+    the row count of ``sets``), via Spark's parallel FP-growth.  Returns ``items`` (sorted),
+    ``set_size`` and ``support`` (a count)."""
     spark = sets.sparkSession
     if n_sets == 0 or min_count > n_sets:
         return spark.createDataFrame([], "items array<string>, set_size int, support bigint")
-    # FP-growth keeps itemsets with freq >= ceil(minSupport * n); this share makes that ceil min_count.
+    # FP-growth keeps itemsets with freq >= ceil(minSupport * rows it is given); every set is passed
+    # (empty ones too), so with this share that ceil is exactly min_count.
     share = (max(min_count, 1) - 0.5) / n_sets
-    model = FPGrowth(itemsCol=items, minSupport=share, minConfidence=1.0).fit(
-        sets.where(F.array_size(items) > 0).select(items)
-    )
+    model = FPGrowth(itemsCol=items, minSupport=share, minConfidence=1.0).fit(sets.select(items))
     found = model.freqItemsets
     return found.select(
         F.sort_array("items").alias("items"), F.array_size("items").alias("set_size"), F.col("freq").alias("support")
