@@ -2,9 +2,11 @@
 
 A time stamp is valid when, after trimming white space, it reads ``yyyy-MM-dd`` optionally followed
 by a space or ``T`` and ``HH:mm:ss`` with an optional ``.`` and 1-6 fraction digits, and names a real
-date and time.  The shape is checked with one regular expression; the calendar check (no 30 February,
-no hour 24) is left to Spark's ``try_cast``, which yields NULL instead of failing the job.  A date alone
-means midnight.  Everything else -- NULL, empty, ``n/a``, ``dd/MM/yyyy`` -- is invalid and parses to NULL.
+date and time.  The shape (surrounding white space allowed) is checked with one anchored regular
+expression; the calendar check (no 30 February, no hour 24) is left to Spark's ``try_cast``, which trims
+the same white space and yields NULL instead of failing the job.  A date alone means midnight.
+Everything else -- NULL, empty, ``n/a``, ``dd/MM/yyyy`` -- is invalid and parses to NULL.  White space
+here is ASCII white space (space, tab, line breaks), which is what the cast itself trims.
 """
 
 from __future__ import annotations
@@ -14,16 +16,16 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tablewright.functions.text import strip_space
 
 # Accepted shape of a time stamp after trimming.
-EVENT_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)?$"
+EVENT_TIME_SHAPE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)?"
+_VALID_TEXT = rf"^\s*{EVENT_TIME_SHAPE}\s*$"
 
 
 def event_time(col: Column | str) -> Column:
     """Parse time stamp text into a ``timestamp_ntz``; NULL when the text is not valid."""
-    text = strip_space(col)
-    return F.when(text.rlike(EVENT_TIME_SHAPE), text.try_cast("timestamp_ntz"))
+    text = F.col(col) if isinstance(col, str) else col
+    return F.when(text.rlike(_VALID_TEXT), text.try_cast("timestamp_ntz"))
 
 
 def event_date(col: Column | str) -> Column:
