@@ -54,14 +54,18 @@ def parse_documents(df: DataFrame, payload: str = "payload") -> DataFrame:
     v = F.try_parse_json(F.col(payload))
     parsed = df.withColumn("_doc", v)
     doc = F.col("_doc")
-    props_t, emps_t = _type_at(doc, "$.properties"), _type_at(doc, "$.employees")
+    props_t = _type_at(doc, "$.properties")
     props_ok = _absent_or(props_t) | (
         _is_object(props_t)
         & _absent_or(_type_at(doc, "$.properties.name"), "STRING")
         & _absent_or(_type_at(doc, "$.properties.storeSize"), "STRING")
     )
+    # The cast succeeds only for an array, so the array's merged schema is never computed; each element
+    # is checked on its own.
+    emps_v = F.variant_get(doc, "$.employees", "variant")
     elements = F.try_variant_get(doc, "$.employees", "array<variant>")
-    emps_ok = _absent_or(emps_t) | (emps_t.startswith("ARRAY") & F.forall(elements, _employee_ok))
+    emps_absent = emps_v.isNull() | F.is_variant_null(emps_v)
+    emps_ok = emps_absent | (elements.isNotNull() & F.forall(elements, _employee_ok))
     # try_parse_json stops after the first value; anything but white space after the object is invalid.
     closed = strip_space(F.col(payload)).endswith("}")
     valid = F.coalesce(doc.isNotNull() & closed & (_type_at(doc, "$.id") == "BIGINT") & props_ok & emps_ok, F.lit(False))
@@ -72,7 +76,7 @@ def parse_documents(df: DataFrame, payload: str = "payload") -> DataFrame:
         F.when(F.col("valid") & _is_object(props_t), F.variant_get(doc, "$.properties", _PROPERTIES_TYPE)).alias(
             "properties"
         ),
-        F.when(F.col("valid") & emps_t.startswith("ARRAY"), F.variant_get(doc, "$.employees", _EMPLOYEES_TYPE)).alias(
+        F.when(F.col("valid") & elements.isNotNull(), F.variant_get(doc, "$.employees", _EMPLOYEES_TYPE)).alias(
             "employees"
         ),
     )
