@@ -78,30 +78,48 @@ def gap_sessions(
     """Split each key's rows into sessions: a new one starts when more than ``gap_seconds`` pass.
 
     A gap of exactly ``gap_seconds`` stays in the session.  Returns ``key, session_start,
-    session_end, actions``.  Both passes window over ``(key, hour bucket)`` only; the session start
-    of rows that continue a session from an earlier bucket is carried over a small per-bucket table.
+    session_end, actions``.
+
+    One window pass over ``(key, hour bucket)`` finds the starts inside each bucket (rows after the
+    bucket's first whose gap to their predecessor is too long) and, for every row, the latest such
+    start at or before it.  A per-bucket summary (first and last time, latest inner start) decides with a
+    small window over each key's buckets whether the bucket's first row starts a session and which start
+    carries over from earlier buckets.  Rows then take the first of: their inner start, the bucket's
+    first row if that starts a session, the carried start.
     """
-    bucket = time_bucket(ts, bucket_seconds)
-    with_prev = with_previous(df, key, [ts, tiebreak], [ts], bucket, prefix="_p_")
-    gap = F.unix_micros(F.col(ts).cast("timestamp")) - F.unix_micros(F.col(f"_p_{ts}").cast("timestamp"))
-    starts = with_prev.withColumns(
-        {
-            _BUCKET: bucket,
-            "_start": F.when(F.col(f"_p_{ts}").isNull() | (gap > F.lit(gap_seconds * 1_000_000)), F.col(ts)),
-        }
+    gap = F.lit(gap_seconds * 1_000_000)
+    micros = F.unix_micros(F.col(ts).cast("timestamp"))
+    rows = df.select(key, ts, tiebreak, time_bucket(ts, bucket_seconds).alias(_BUCKET), micros.alias("_us"))
+    in_bucket = Window.partitionBy(key, _BUCKET).orderBy(ts, tiebreak)
+    lagged = rows.select(
+        "*", F.lag("_us").over(in_bucket).alias("_prev_us"), (F.row_number().over(in_bucket) == 1).alias("_first")
     )
-    in_bucket = (
-        Window.partitionBy(key, _BUCKET).orderBy(ts, tiebreak).rowsBetween(Window.unboundedPreceding, 0)
+    inner_start = F.when(~F.col("_first") & (F.col("_us") - F.col("_prev_us") > gap), F.col(ts))
+    marked = lagged.withColumn("_inner_start", inner_start).withColumn(
+        "_own_start", F.max("_inner_start").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0))
     )
-    before_bucket = Window.partitionBy(key).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    latest_start_by_bucket = starts.groupBy(key, _BUCKET).agg(F.max("_start").alias("_bucket_start"))
-    carried = latest_start_by_bucket.select(
-        key, _BUCKET, F.max("_bucket_start").over(before_bucket).alias("_carried_start")
+    buckets = marked.groupBy(key, _BUCKET).agg(
+        F.min(ts).alias("_first_ts"),
+        F.max("_us").alias("_last_us"),
+        F.min("_us").alias("_first_us"),
+        F.max("_inner_start").alias("_latest_inner"),
     )
-    labelled = starts.select(key, _BUCKET, ts, F.max("_start").over(in_bucket).alias("_own_start")).join(
-        carried, [key, _BUCKET], "left"
+    across = Window.partitionBy(key).orderBy(_BUCKET)
+    prev_last = F.lag("_last_us").over(across)
+    opened = buckets.withColumn(
+        "_first_starts", prev_last.isNull() | (F.col("_first_us") - prev_last > gap)
+    ).withColumn("_bucket_latest", F.coalesce("_latest_inner", F.when(F.col("_first_starts"), F.col("_first_ts"))))
+    carried = opened.select(
+        key,
+        _BUCKET,
+        "_first_starts",
+        "_first_ts",
+        F.max("_bucket_latest").over(across.rowsBetween(Window.unboundedPreceding, -1)).alias("_carried"),
+    )
+    labelled = marked.join(carried, [key, _BUCKET], "left")
+    session = F.coalesce(
+        F.col("_own_start"), F.when(F.col("_first_starts"), F.col("_first_ts")), F.col("_carried")
     )
-    session = F.coalesce(F.col("_own_start"), F.col("_carried_start"))
     return (
         labelled.groupBy(key, session.alias("session_start"))
         .agg(F.max(ts).alias("session_end"), F.count("*").alias("actions"))

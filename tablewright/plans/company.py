@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.timestamps import date_parts
 from tablewright.operators import nested, sequences
 from tablewright.operators.columns import snake_case_columns
-from tablewright.session import new_run_dir
+from tablewright.session import new_run_dir, work_root
 from tablewright.sinks import catalog, files
 from tablewright.sources.documents import parse_documents
 from tablewright.sources.tables import read_table
@@ -141,28 +141,40 @@ def latest_company_docs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def company_staff_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Employees who joined or left a company between consecutive uploads of its document."""
-    docs = valid_documents(_feed(spark, data_dir))
+    """Employees who joined or left a company between consecutive uploads of its document.
+
+    The feed is parsed once into a slim table (id, upload, time, employee ids) that is checkpointed to
+    the session's checkpoint folder; both the upload ordering and the staff sets read from it.
+    """
+    work_root(spark)
+    slim = (
+        valid_documents(_feed(spark, data_dir))
+        .select("id", "feed_id", "received_at", F.col("employees.empId").alias("emp_ids"))
+        .checkpoint(eager=True)
+    )
     uploads = sequences.with_previous(
-        docs.select("id", "feed_id", "received_at"),
+        slim.select("id", "feed_id", "received_at"),
         "id",
         ["received_at", "feed_id"],
         ["feed_id"],
         sequences.time_bucket("received_at"),
     ).where(F.col("prev_feed_id").isNotNull())
     staff = (
-        docs.select("feed_id", F.explode("employees.empId").alias("employee_id"))
+        slim.select("feed_id", F.explode("emp_ids").alias("employee_id"))
         .where(F.col("employee_id").isNotNull())
         .distinct()
     )
     pairs = uploads.select("id", "feed_id", "prev_feed_id")
-    now = pairs.join(staff, "feed_id")
-    joined = now.join(
-        staff.withColumnRenamed("feed_id", "prev_feed_id"), ["prev_feed_id", "employee_id"], "left_anti"
-    ).select("id", "feed_id", "employee_id", F.lit("joined").alias("change"))
-    before = pairs.join(staff.withColumnRenamed("feed_id", "prev_feed_id"), "prev_feed_id")
-    left = before.join(staff, ["feed_id", "employee_id"], "left_anti").select(
-        "id", "feed_id", "employee_id", F.lit("left").alias("change")
+    previous_staff = staff.withColumnRenamed("feed_id", "prev_feed_id")
+    joined = (
+        pairs.join(staff, "feed_id")
+        .join(previous_staff, ["prev_feed_id", "employee_id"], "left_anti")
+        .select("id", "feed_id", "employee_id", F.lit("joined").alias("change"))
+    )
+    left = (
+        pairs.join(previous_staff, "prev_feed_id")
+        .join(staff, ["feed_id", "employee_id"], "left_anti")
+        .select("id", "feed_id", "employee_id", F.lit("left").alias("change"))
     )
     return joined.unionByName(left)
 
