@@ -15,6 +15,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablewright.operators import joins
 from tablewright.session import work_root
 from tablewright.shipping import ship_by_value
 
@@ -125,6 +126,15 @@ def dense_index(df: DataFrame, out: str) -> DataFrame:
     return indexed.toDF([*df.columns, out]).withColumn(out, F.col(out).cast("int"))
 
 
+# Largest item set whose ALS factors are embedded in the scoring expression (items x rank floats).
+MAX_SCORED_ITEMS = 20_000
+
+
+def _dot(u, v):
+    products = F.zip_with(u, v, lambda a, b: a.cast("double") * b.cast("double"))
+    return F.aggregate(products, F.lit(0.0), lambda acc, x: acc + x)
+
+
 def recommend_unseen(
     interactions: DataFrame,
     user: str,
@@ -139,9 +149,12 @@ def recommend_unseen(
     """Top ``k`` items each user has not interacted with, scored by implicit-feedback ALS.
 
     ``interactions`` holds one row per (user, item) with a ``strength`` (purchase count).  Users and
-    items are given dense integer ids for ALS.  ALS ranks candidates for every user; asking it for
-    ``k + most items any user has seen`` guarantees that after removing seen items at least ``k`` (or
-    every remaining item) are left, so the result is exact, not a truncated sample.
+    items get dense integer ids for ALS.  When the item set is small enough (checked against
+    ``MAX_SCORED_ITEMS``) its factors are embedded in one expression that scores every item for each
+    user row, drops the user's own items and keeps the best ``k`` -- a per-row computation, no join of
+    users with items.  Larger item sets go through ALS's blocked ``recommendForAllUsers`` asking for
+    ``k`` plus the most items any user has, which still leaves ``k`` unseen items after filtering.
+    Ties in score go to the smaller item id.
     """
     items_idx = dense_index(interactions.select(item).distinct(), "_item_idx")
     users_idx = dense_index(interactions.select(user).distinct(), "_user_idx")
@@ -161,16 +174,46 @@ def recommend_unseen(
     )
     work_root(interactions.sparkSession)  # ALS cuts its lineage in the session's checkpoint folder
     model = als.fit(data)
+    factors = model.itemFactors.limit(MAX_SCORED_ITEMS + 1).collect()
+    if len(factors) <= MAX_SCORED_ITEMS:
+        top = _top_unseen_by_expression(model, data, factors, k)
+    else:
+        top = _top_unseen_by_blocks(model, data, k)
+    return top.join(users_idx, "_user_idx").join(joins.sized_broadcast(items_idx), "_item_idx").select(
+        user, "rank", item, F.col("score").cast("double").alias("score")
+    )
+
+
+def _top_unseen_by_expression(model, data: DataFrame, factors: list, k: int) -> DataFrame:
+    catalog = F.array(
+        *[
+            F.struct(F.lit(int(r.id)).alias("idx"), F.array(*[F.lit(float(x)) for x in r.features]).alias("f"))
+            for r in factors
+        ]
+    )
+    seen = data.groupBy("_user_idx").agg(F.collect_set("_item_idx").alias("_seen"))
+    users = model.userFactors.select(F.col("id").alias("_user_idx"), F.col("features").alias("_uf")).join(
+        seen, "_user_idx"
+    )
+    scored = F.transform(catalog, lambda it: F.struct((-_dot(F.col("_uf"), it["f"])).alias("neg"), it["idx"].alias("idx")))
+    unseen = F.filter(scored, lambda s: ~F.array_contains(F.col("_seen"), s["idx"]))
+    best = F.slice(F.sort_array(unseen), 1, k)
+    return users.select("_user_idx", F.posexplode(best).alias("_pos", "s")).select(
+        "_user_idx",
+        (F.col("_pos") + 1).cast("int").alias("rank"),
+        F.col("s.idx").alias("_item_idx"),
+        (-F.col("s.neg")).alias("score"),
+    )
+
+
+def _top_unseen_by_blocks(model, data: DataFrame, k: int) -> DataFrame:
     most_seen = data.groupBy("_user_idx").count().agg(F.max("count")).first()[0] or 0
-    n_items = items_idx.count()
-    wanted = int(min(k + most_seen, n_items))
-    candidates = model.recommendForAllUsers(wanted).select(
-        "_user_idx", F.posexplode("recommendations").alias("_pos", "rec")
+    candidates = model.recommendForAllUsers(k + most_seen).select(
+        "_user_idx", F.explode("recommendations").alias("rec")
     )
     scored = candidates.select("_user_idx", F.col("rec._item_idx").alias("_item_idx"), F.col("rec.rating").alias("score"))
     unseen = scored.join(data.select("_user_idx", "_item_idx"), ["_user_idx", "_item_idx"], "left_anti")
     best = Window.partitionBy("_user_idx").orderBy(F.col("score").desc(), F.col("_item_idx"))
-    top = unseen.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
-    return top.join(users_idx, "_user_idx").join(items_idx, "_item_idx").select(
-        user, "rank", item, F.col("score").cast("double").alias("score")
+    return unseen.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).drop("score").join(
+        scored, ["_user_idx", "_item_idx"]
     )

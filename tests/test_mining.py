@@ -79,7 +79,9 @@ def test_association_rules_match_brute_force(sets):
         assert math.isclose(got[key][1], conf) and math.isclose(got[key][2], lift)
 
 
-def test_recommendations_skip_seen_items_and_beat_random_on_held_out(spark):
+@pytest.mark.parametrize("max_scored", [mining.MAX_SCORED_ITEMS, 1], ids=["scored-in-expression", "blocked-fallback"])
+def test_recommendations_skip_seen_items_and_beat_random_on_held_out(spark, monkeypatch, max_scored):
+    monkeypatch.setattr(mining, "MAX_SCORED_ITEMS", max_scored)
     rng = random.Random(1)
     groups = [["g0", "g1", "g2", "g3", "g4", "g5", "g6", "g7"], ["h0", "h1", "h2", "h3", "h4", "h5", "h6", "h7"]]
     catalog = groups[0] + groups[1]
