@@ -305,3 +305,17 @@ def activity_log_append(spark: SparkSession, data_dir: str, stop_after: int = 30
     append_by_arrival_day(log, target, commits, stop_after=stop_after)
     append_by_arrival_day(log, target, commits)
     return read_appended(spark, target)
+
+
+def late_arrival_share_by_day(spark: SparkSession, data_dir: str, late_after: int = LATE_AFTER_SECONDS) -> DataFrame:
+    """Per arrival date: distinct actions received, those received more than ``late_after`` seconds after
+    their (valid) event time, and their share -- a daily view of ingestion delay."""
+    timed = _with_event_time(_log(spark, data_dir))
+    delay_micros = F.unix_micros(F.col("received_at").cast("timestamp")) - F.unix_micros(
+        F.col("event_time").cast("timestamp")
+    )
+    late_id = F.when(F.col("event_time").isNotNull() & (delay_micros > F.lit(late_after * 1_000_000)), F.col("log_id"))
+    per_day = timed.groupBy(F.col("received_at").cast("date").alias("arrival_date")).agg(
+        F.count_distinct("log_id").alias("actions"), F.count_distinct(late_id).alias("late_actions")
+    )
+    return per_day.withColumn("late_share", F.col("late_actions") / F.col("actions"))

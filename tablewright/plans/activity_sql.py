@@ -135,3 +135,13 @@ STREAM_DAILY_ACTION_COUNTS = f"""
 WITH {VALID_ACTIONS}
 SELECT user_id, event_date, count(*) AS actions FROM valid GROUP BY user_id, event_date
 """
+
+LATE_ARRIVAL_SHARE_BY_DAY = f"""
+WITH {TIMED},
+d AS (
+  SELECT CAST(received_at AS DATE) AS arrival_date, count(DISTINCT log_id) AS actions,
+         count(DISTINCT CASE WHEN event_time IS NOT NULL
+                              AND epoch_us(received_at) - epoch_us(event_time) > 3600000000 THEN log_id END) AS late_actions
+  FROM timed GROUP BY 1)
+SELECT arrival_date, actions, late_actions, late_actions / actions AS late_share FROM d
+"""

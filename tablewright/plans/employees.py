@@ -178,3 +178,13 @@ def employee_directory_publish(spark: SparkSession, data_dir: str, load_date: dt
     catalog.register_external(spark, PARQUET_TABLE, parquet_path, "parquet", schema)
     catalog.register_external(spark, CSV_TABLE, csv_path, "csv", schema, **files.CSV_EXACT_READ)
     return spark.table(catalog.quote(PARQUET_TABLE))
+
+
+def department_headcount_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct employees per department name and country name, codes matched exactly on both lookups;
+    employees whose department or state code matches nothing are left out."""
+    staff = distinct_employees(_employees(spark, data_dir)).select("employee_id", "department", "state")
+    depts = _departments(spark, data_dir).distinct()
+    with_dept = joins.join_on(staff, depts, "department", "dept_id", "inner")
+    with_country = joins.join_on(with_dept, _countries(spark, data_dir), "state", "country_code", "inner")
+    return with_country.groupBy("dept_name", "country_name").agg(F.count_distinct("employee_id").alias("employees"))

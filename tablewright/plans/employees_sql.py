@@ -60,3 +60,10 @@ SELECT e.employee_id, e.employee_name, e.salary, c.country_name AS state, e.age,
        CAST(e.salary AS BIGINT) * 2 AS bonus, DATE '2025-03-31' AS load_date
 FROM employees e LEFT JOIN countries c ON e.state = c.country_code
 """
+
+DEPARTMENT_HEADCOUNT_BY_COUNTRY = f"""
+WITH {STAFF}, d AS (SELECT DISTINCT dept_id, dept_name FROM departments)
+SELECT d.dept_name, c.country_name, count(DISTINCT s.employee_id) AS employees
+FROM staff s JOIN d ON s.department = d.dept_id JOIN countries c ON s.state = c.country_code
+GROUP BY d.dept_name, c.country_name
+"""
