@@ -14,11 +14,12 @@ runs as JVM expressions inside one projection.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablewright.functions.text import strip_space
-from tablewright.sources.schemas import COMPANY_EMPLOYEE, COMPANY_PROPERTIES
+from tablewright.sources.schemas import COMPANY_DOCUMENT, COMPANY_EMPLOYEE, COMPANY_PROPERTIES
 
 _PROPERTIES_TYPE = COMPANY_PROPERTIES.simpleString()
 _EMPLOYEES_TYPE = f"array<{COMPANY_EMPLOYEE.simpleString()}>"
@@ -80,3 +81,18 @@ def parse_documents(df: DataFrame, payload: str = "payload") -> DataFrame:
             "employees"
         ),
     )
+
+
+def read_documents(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType = COMPANY_DOCUMENT,
+    multiline: bool = False,
+    mode: str = "FAILFAST",
+) -> DataFrame:
+    """Read JSON document files under a declared nested schema (no inference pass).
+
+    ``multiline`` reads files whose documents span lines (each file is then one split); with the
+    default ``FAILFAST`` a malformed record stops the read instead of becoming a row of NULLs.
+    """
+    return spark.read.schema(schema).option("multiLine", multiline).option("mode", mode).json(path)
