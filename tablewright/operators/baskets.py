@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.operators.joins import sized_broadcast
+
 
 def _known(df: DataFrame, key: str, item: str) -> DataFrame:
     return df.where(F.col(key).isNotNull() & F.col(item).isNotNull()).select(key, item)
@@ -73,13 +75,13 @@ def catalog_items(catalog: DataFrame, item: str) -> DataFrame:
 def catalog_matches(df: DataFrame, catalog: DataFrame, key: str, item: str, catalog_item: str) -> DataFrame:
     """Per key, the number of distinct catalog items bought (keys with none are absent).
 
-    The semi join against the distinct catalog keeps the shuffle to catalog rows only; Spark broadcasts
-    the catalog when its measured size is under the broadcast threshold and sort-merges otherwise.
+    The catalog is broadcast after a row-count check, so the semi join moves no purchase rows; a
+    catalog above the bound falls back to a shuffle join.
     """
     cat = catalog_items(catalog, catalog_item).withColumnRenamed(catalog_item, item)
     return (
         _known(df, key, item)
-        .join(cat, item, "left_semi")
+        .join(sized_broadcast(cat), item, "left_semi")
         .groupBy(key)
         .agg(F.count_distinct(item).alias("catalog_items_bought"))
     )

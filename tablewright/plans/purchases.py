@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tablewright.operators import baskets, mining, sequences
 from tablewright.operators.aggregates import top_n
+from tablewright.operators.joins import sized_broadcast
 from tablewright.sources import schemas
 from tablewright.sources.tables import read_declared, read_table
 from tablewright.session import new_run_dir, table_path
@@ -78,7 +79,7 @@ def catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog = baskets.catalog_items(_catalog(spark, data_dir), "product_model")
     size = catalog.agg(F.count("*")).scalar()
     flagged = purchases.select("customer", "product_model").join(
-        catalog.select("product_model", F.lit(True).alias("_in_catalog")), "product_model", "left"
+        sized_broadcast(catalog.select("product_model", F.lit(True).alias("_in_catalog"))), "product_model", "left"
     )
     bought = F.count_distinct(F.when(F.col("_in_catalog"), F.col("product_model")))
     return (
@@ -176,7 +177,7 @@ def purchase_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     size = catalog.agg(F.count("*")).scalar()
     known = purchases.where(F.col("customer").isNotNull() & F.col("product_model").isNotNull())
     flagged = known.select("customer", "product_model").join(
-        catalog.select("product_model", F.lit(True).alias("_in_catalog")), "product_model", "left"
+        sized_broadcast(catalog.select("product_model", F.lit(True).alias("_in_catalog"))), "product_model", "left"
     )
     model = F.col("product_model")
     per_customer = flagged.groupBy("customer").agg(
