@@ -180,11 +180,9 @@ def rolling_7day_actions(spark: SparkSession, data_dir: str, days: int = ROLLING
     return dates.trailing_day_totals(daily, "user_id", "event_date", "day_actions", days, "actions_7d")
 
 
-ACTIVITY_CHECKS = "missing_user", "missing_activity", "bad_time"
-
-
 def activity_checks(df: DataFrame) -> list:
-    """Validation checks of an activity row, in order: user, activity text, time stamp."""
+    """Validation checks of an activity row, in order: 'missing_user', 'missing_activity' (NULL or only
+    white space) and 'bad_time' (time stamp text not valid)."""
     return [
         ("missing_user", F.col("user_id").isNull()),
         ("missing_activity", is_blank("user_activity")),
