@@ -233,12 +233,11 @@ def daily_load(flat: DataFrame, table: str, day: dt.date) -> int:
 
 def company_docs_replace_day(spark: SparkSession, data_dir: str, rerun: dt.date = RERUN_DATE) -> DataFrame:
     """Run the daily load for every upload date in order, then rerun ``rerun`` as a restart would;
-    returns the whole table, which equals one clean run per day."""
+    returns the whole table, which equals one clean run per day.  Every run replaces only its own
+    partition, so running the whole sequence again over the same table leaves it unchanged."""
     feed = _feed(spark, data_dir)
     days = sorted(r.d for r in feed.select(F.col("received_at").cast("date").alias("d")).distinct().collect())
     _ensure_database(spark)
-    if spark.catalog.tableExists(DAILY_TABLE):
-        spark.sql(f"DROP TABLE {catalog.quote(DAILY_TABLE)}")
     flat = flat_employees(valid_documents(feed), extra=("received_at",))
     for day in [*days, rerun]:
         daily_load(flat, DAILY_TABLE, day)
