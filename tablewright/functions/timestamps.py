@@ -46,3 +46,47 @@ def date_parts(col: Column | str) -> list[Column]:
     """Integer ``year``, ``month`` and ``day`` columns of a date or timestamp column."""
     c = F.col(col) if isinstance(col, str) else col
     return [F.year(c).alias("year"), F.month(c).alias("month"), F.dayofmonth(c).alias("day")]
+
+
+# Wall-clock arithmetic on TIMESTAMP_NTZ values.  Casting NTZ to TIMESTAMP goes through the session time
+# zone (and so does timestamp_diff, by an implicit cast), which shifts wall-clock times that fall in a
+# daylight-saving gap; these helpers read only the wall-clock fields.
+_EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+_MICROS_PER_DAY = 86_400_000_000
+
+
+def epoch_micros(col: Column | str) -> Column:
+    """Microseconds since 1970-01-01 00:00:00 on the wall clock, from the day number, hour, minute and
+    fractional second of a TIMESTAMP_NTZ value (no time zone involved)."""
+    c = F.col(col) if isinstance(col, str) else col
+    return (
+        F.unix_date(c.cast("date")).cast("bigint") * _MICROS_PER_DAY
+        + F.hour(c).cast("bigint") * 3_600_000_000
+        + F.minute(c).cast("bigint") * 60_000_000
+        + (F.date_part(F.lit("SECOND"), c) * 1_000_000).cast("bigint")
+    )
+
+
+def micros_between(start: Column | str, end: Column | str) -> Column:
+    """Microseconds from ``start`` to ``end`` on the wall clock."""
+    return epoch_micros(end) - epoch_micros(start)
+
+
+def as_instant(col: Column | str) -> Column:
+    """A TIMESTAMP whose UTC reading equals the wall-clock value (for watermarks and time windows)."""
+    return F.timestamp_micros(epoch_micros(col))
+
+
+def from_instant(col: Column | str) -> Column:
+    """The TIMESTAMP_NTZ wall-clock value of an instant made by :func:`as_instant`."""
+    c = F.col(col) if isinstance(col, str) else col
+    micros = F.unix_micros(c)
+    days = F.floor(micros / F.lit(_MICROS_PER_DAY))
+    of_day = micros - days * _MICROS_PER_DAY
+    midnight = F.date_from_unix_date(days.cast("int")).cast("timestamp_ntz")
+    return F.timestamp_add("MICROSECOND", of_day, midnight)
+
+
+def ntz_literal(value: dt.datetime) -> Column:
+    """A TIMESTAMP_NTZ literal that does not pass through any time zone."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -18,13 +18,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablewright.functions.timestamps import epoch_micros
+
 _BUCKET = "_seq_bucket"
 
 
 def time_bucket(ts: str | Column, seconds: int = 3600) -> Column:
     """Bucket number of a timestamp for buckets ``seconds`` long (monotone in time)."""
-    c = F.col(ts) if isinstance(ts, str) else ts
-    return F.floor(F.unix_micros(c.cast("timestamp")) / F.lit(seconds * 1_000_000))
+    return F.floor(epoch_micros(ts) / F.lit(seconds * 1_000_000))
 
 
 def with_previous(
@@ -88,7 +89,7 @@ def gap_sessions(
     first row if that starts a session, the carried start.
     """
     gap = F.lit(gap_seconds * 1_000_000)
-    micros = F.unix_micros(F.col(ts).cast("timestamp"))
+    micros = epoch_micros(ts)
     rows = df.select(key, ts, tiebreak, time_bucket(ts, bucket_seconds).alias(_BUCKET), micros.alias("_us"))
     in_bucket = Window.partitionBy(key, _BUCKET).orderBy(ts, tiebreak)
     lagged = rows.select(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablewright.functions.text import is_blank
-from tablewright.functions.timestamps import date_parts, event_time
+from tablewright.functions.timestamps import date_parts, event_time, micros_between, ntz_literal
 from tablewright.operators import columns, dates, quality, sequences
 from tablewright.operators.aggregates import top_n
 from tablewright.session import new_run_dir, table_path
@@ -157,9 +157,7 @@ def duplicate_log_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_arrivals(spark: SparkSession, data_dir: str, late_after: int = LATE_AFTER_SECONDS) -> DataFrame:
     """Actions received more than ``late_after`` seconds after their event time."""
     timed = _with_event_time(_log(spark, data_dir)).where(F.col("event_time").isNotNull())
-    delay_micros = F.unix_micros(F.col("received_at").cast("timestamp")) - F.unix_micros(
-        F.col("event_time").cast("timestamp")
-    )
+    delay_micros = micros_between("event_time", "received_at")
     late = timed.where(delay_micros > F.lit(late_after * 1_000_000)).dropDuplicates(["log_id"])
     return late.select(
         "log_id",
@@ -282,8 +280,8 @@ def append_by_arrival_day(log: DataFrame, target: str, commit_log: str, stop_aft
     for day in days:
         start = dt.datetime.combine(day, dt.time())
         rows = log.where(
-            (F.col("received_at") >= F.lit(start).cast("timestamp_ntz"))
-            & (F.col("received_at") < F.lit(start + dt.timedelta(days=1)).cast("timestamp_ntz"))
+            (F.col("received_at") >= ntz_literal(start))
+            & (F.col("received_at") < ntz_literal(start + dt.timedelta(days=1)))
         ).withColumn("arrival_date", F.lit(day))
         batches.append((day, rows))
     return incremental.append_batches(batches, "arrival_date", target, commit_log, T.DateType(), stop_after)
@@ -309,9 +307,7 @@ def late_arrival_share_by_day(spark: SparkSession, data_dir: str, late_after: in
     """Per arrival date: distinct actions received, those received more than ``late_after`` seconds after
     their (valid) event time, and their share -- a daily view of ingestion delay."""
     timed = _with_event_time(_log(spark, data_dir))
-    delay_micros = F.unix_micros(F.col("received_at").cast("timestamp")) - F.unix_micros(
-        F.col("event_time").cast("timestamp")
-    )
+    delay_micros = micros_between("event_time", "received_at")
     late_id = F.when(F.col("event_time").isNotNull() & (delay_micros > F.lit(late_after * 1_000_000)), F.col("log_id"))
     per_day = timed.groupBy(F.col("received_at").cast("date").alias("arrival_date")).agg(
         F.count_distinct("log_id").alias("actions"), F.count_distinct(late_id).alias("late_actions")

@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.functions.timestamps import date_parts
+from tablewright.functions.timestamps import date_parts, ntz_literal
 from tablewright.operators import nested, sequences
 from tablewright.operators.columns import snake_case_columns
 from tablewright.session import new_run_dir, work_root
@@ -224,8 +224,7 @@ def daily_load(flat: DataFrame, table: str, day: dt.date) -> int:
     """
     start = dt.datetime.combine(day, dt.time())
     todays = flat.where(
-        (F.col("received_at") >= F.lit(start).cast("timestamp_ntz"))
-        & (F.col("received_at") < F.lit(start + dt.timedelta(days=1)).cast("timestamp_ntz"))
+        (F.col("received_at") >= ntz_literal(start)) & (F.col("received_at") < ntz_literal(start + dt.timedelta(days=1)))
     ).drop("received_at")
     rows = load_rows(todays, F.lit(day))
     return publish_load(rows, table, day)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tablewright.functions.timestamps import event_time
+from tablewright.functions.timestamps import as_instant, event_time, from_instant
 from tablewright.operators import quality
 from tablewright.plans.activity import activity_checks
 from tablewright.sources.schemas import ACTIVITY_LOG
@@ -34,8 +34,8 @@ def start_daily_action_counts(
     valid = rows.withColumn("event_time", event_time("time_stamp")).where(
         F.col("user_id").isNotNull() & F.col("event_time").isNotNull()
     )
-    # Watermarks need a session-zone TIMESTAMP; the cast keeps the order of the wall-clock values.
-    arrival = valid.withColumn("_arrival", F.col("received_at").cast("timestamp"))
+    # Watermarks need a TIMESTAMP; as_instant maps wall-clock values to instants without a time zone.
+    arrival = valid.withColumn("_arrival", as_instant("received_at"))
     unique = arrival.withWatermark("_arrival", REDELIVERY_WINDOW).dropDuplicates(["log_id", "_arrival"])
     actions = unique.select("user_id", F.col("event_time").cast("date").alias("event_date"))
 
@@ -92,14 +92,14 @@ def start_windowed_counts(
     timed = rows.withColumn("event_time", event_time("time_stamp")).where(
         F.col("user_id").isNotNull() & F.col("event_time").isNotNull()
     )
-    # Watermarks need a session-zone TIMESTAMP; the cast keeps the order of the wall-clock values.
-    stamped = timed.withColumn("_event", F.col("event_time").cast("timestamp"))
+    # Watermarks need a TIMESTAMP; as_instant maps wall-clock values to instants without a time zone.
+    stamped = timed.withColumn("_event", as_instant("event_time"))
     unique = stamped.withWatermark("_event", LATENESS).dropDuplicatesWithinWatermark(["log_id"])
     counts = unique.groupBy(F.window("_event", WINDOW).alias("w"), "user_id").agg(F.count("*").alias("actions"))
     out = counts.select(
         "user_id",
-        F.col("w.start").cast("timestamp_ntz").alias("window_start"),
-        F.col("w.end").cast("timestamp_ntz").alias("window_end"),
+        from_instant("w.start").alias("window_start"),
+        from_instant("w.end").alias("window_end"),
         "actions",
     )
     writer = out.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
