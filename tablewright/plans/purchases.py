@@ -13,7 +13,7 @@ from tablewright.operators.aggregates import top_n
 from tablewright.operators.joins import sized_broadcast
 from tablewright.sources import schemas
 from tablewright.sources.tables import read_declared, read_table
-from tablewright.session import new_run_dir, table_path
+from tablewright.session import new_run_dir, table_path, work_root
 
 # Models the segment and upgrade jobs look for.
 OLD_MODEL = "orbit 13"
@@ -241,9 +241,14 @@ def frequent_model_sets(spark: SparkSession, data_dir: str, share: float = FREQU
 def model_association_rules(
     spark: SparkSession, data_dir: str, share: float = FREQUENT_SHARE, min_confidence: float = RULE_CONFIDENCE
 ) -> DataFrame:
-    """Rules 'customers who bought these models also bought that one' from the frequent model sets."""
+    """Rules 'customers who bought these models also bought that one' from the frequent model sets.
+
+    The itemsets are read three times by the rule joins, so they are checkpointed once (they are few:
+    one row per frequent set) instead of being recomputed by FP-growth for each read.
+    """
     found, n = _frequent_sets(spark, data_dir, share)
-    return mining.association_rules(found, n, min_confidence)
+    work_root(spark)
+    return mining.association_rules(found.checkpoint(eager=True), n, min_confidence)
 
 
 def model_recommendations(spark: SparkSession, data_dir: str, k: int = RECOMMENDATIONS) -> DataFrame:
