@@ -38,6 +38,20 @@ def _is_object(type_name: Column) -> Column:
     return type_name.startswith("OBJECT")
 
 
+def _clean_employee_arrays() -> list[str]:
+    """Merged variant schemas of an employees array whose elements are all null or objects holding only
+    an integer-or-null ``empId`` and a string-or-null ``empName`` (fields are listed alphabetically)."""
+    shapes = ["ARRAY<VOID>"]
+    for emp_id in (None, "BIGINT", "VOID"):
+        for emp_name in (None, "STRING", "VOID"):
+            fields = [f for f in (emp_id and f"empId: {emp_id}", emp_name and f"empName: {emp_name}") if f]
+            shapes.append("ARRAY<OBJECT<" + ", ".join(fields) + ">>")
+    return shapes
+
+
+_CLEAN_EMPLOYEE_ARRAYS = _clean_employee_arrays()
+
+
 def _employee_ok(e: Column) -> Column:
     return F.is_variant_null(e) | (
         _is_object(F.schema_of_variant(e))
@@ -61,12 +75,13 @@ def parse_documents(df: DataFrame, payload: str = "payload") -> DataFrame:
         & _absent_or(_type_at(doc, "$.properties.name"), "STRING")
         & _absent_or(_type_at(doc, "$.properties.storeSize"), "STRING")
     )
-    # The cast succeeds only for an array, so the array's merged schema is never computed; each element
-    # is checked on its own.
+    # One pass over the array gives its merged element schema; when that is a clean shape the array is
+    # valid, otherwise every element is checked on its own (the per-element check decides).
     emps_v = F.variant_get(doc, "$.employees", "variant")
     elements = F.try_variant_get(doc, "$.employees", "array<variant>")
     emps_absent = emps_v.isNull() | F.is_variant_null(emps_v)
-    emps_ok = emps_absent | (elements.isNotNull() & F.forall(elements, _employee_ok))
+    clean = F.schema_of_variant(emps_v).isin(*_CLEAN_EMPLOYEE_ARRAYS)
+    emps_ok = emps_absent | (elements.isNotNull() & (clean | F.forall(elements, _employee_ok)))
     # try_parse_json stops after the first value; anything but white space after the object is invalid.
     closed = strip_space(F.col(payload)).endswith("}")
     valid = F.coalesce(doc.isNotNull() & closed & (_type_at(doc, "$.id") == "BIGINT") & props_ok & emps_ok, F.lit(False))

@@ -26,6 +26,9 @@ PAYLOADS = [
     (16, '{"id": 16} trailing', False),
     (17, '{"id": 17, "employees": [1, 2]}', False),
     (18, '{"id": 18, "properties": "big"}', False),
+    (19, '{"id": 19, "employees": [{"empId": 1, "empName": "a", "role": "lead"}, {"empId": 2}]}', True),
+    (20, '{"id": 20, "employees": [{"empId": 1}, {"empId": "2"}]}', False),
+    (21, '{"id": 21, "employees": [{"empId": 1, "empName": ["x"]}]}', False),
 ]
 
 
@@ -59,13 +62,13 @@ def test_flatten_explode_and_counts(docs):
     valid = docs.where("valid").select("feed_id", "id", "properties", "employees")
     flat = nested.flatten_documents(valid, "employees", {"properties.name": "company_name"})
     assert flat.columns == ["feed_id", "id", "company_name", "storeSize", "empId", "empName"]
-    assert flat.count() == 5
+    assert flat.count() == 7
     outer = nested.explode_rows(valid, "employees", "e", outer=True)
-    assert outer.count() == 5 + 3  # docs 3, 4 and 6 keep one row each
+    assert outer.count() == 7 + 3  # docs 3, 4 and 6 keep one row each
     pos = nested.explode_rows(valid, "employees", "e", position="pos")
-    assert sorted((r.feed_id, r.pos) for r in pos.collect()) == [(1, 0), (1, 1), (2, 0), (5, 0), (5, 1)]
+    assert sorted((r.feed_id, r.pos) for r in pos.collect()) == [(1, 0), (1, 1), (2, 0), (5, 0), (5, 1), (19, 0), (19, 1)]
     counts = nested.flatten_row_counts(valid, "employees").first()
-    assert (counts.documents, counts.flattened_rows, counts.outer_rows) == (6, 5, 8)
+    assert (counts.documents, counts.flattened_rows, counts.outer_rows) == (7, 7, 10)
 
 
 def test_struct_fields_and_name_collisions(docs):
