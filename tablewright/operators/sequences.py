@@ -74,7 +74,13 @@ def transitions(
 
 
 def gap_sessions(
-    df: DataFrame, key: str, ts: str, tiebreak: str, gap_seconds: int, bucket_seconds: int = 3600
+    df: DataFrame,
+    key: str,
+    ts: str,
+    tiebreak: str,
+    gap_seconds: int,
+    bucket_seconds: int = 3600,
+    copies_share_tiebreak: bool = False,
 ) -> DataFrame:
     """Split each key's rows into sessions: a new one starts when more than ``gap_seconds`` pass.
 
@@ -87,10 +93,17 @@ def gap_sessions(
     small window over each key's buckets whether the bucket's first row starts a session and which start
     carries over from earlier buckets.  Rows then take the first of: their inner start, the bucket's
     first row if that starts a session, the carried start.
+
+    With ``copies_share_tiebreak`` rows equal in ``tiebreak`` are copies (same key and time) and count
+    once.  They then share a (key, bucket) partition, so the rows are hash-partitioned by (key, bucket)
+    once and deduplicated inside those partitions: the window, the bucket summary and the deduplication
+    all reuse that one shuffle.
     """
     gap = F.lit(gap_seconds * 1_000_000)
     micros = epoch_micros(ts)
     rows = df.select(key, ts, tiebreak, time_bucket(ts, bucket_seconds).alias(_BUCKET), micros.alias("_us"))
+    if copies_share_tiebreak:
+        rows = rows.repartition(key, _BUCKET).dropDuplicates([key, _BUCKET, tiebreak])
     in_bucket = Window.partitionBy(key, _BUCKET).orderBy(ts, tiebreak)
     lagged = rows.select(
         "*", F.lag("_us").over(in_bucket).alias("_prev_us"), (F.row_number().over(in_bucket) == 1).alias("_first")

@@ -117,8 +117,11 @@ def approx_daily_active_users(spark: SparkSession, data_dir: str, rsd: float = 0
 
 def user_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Sessions per user: a new one starts after more than ``gap_seconds`` without an action."""
-    actions = valid_actions(_log(spark, data_dir)).select("user_id", "event_time", "log_id")
-    return sequences.gap_sessions(actions, "user_id", "event_time", "log_id", gap_seconds)
+    timed = _with_event_time(_log(spark, data_dir)).where(
+        F.col("user_id").isNotNull() & F.col("event_time").isNotNull()
+    )
+    actions = timed.select("user_id", "event_time", "log_id")
+    return sequences.gap_sessions(actions, "user_id", "event_time", "log_id", gap_seconds, copies_share_tiebreak=True)
 
 
 def user_activity_mix(spark: SparkSession, data_dir: str) -> DataFrame:
