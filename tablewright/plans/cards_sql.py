@@ -36,3 +36,14 @@ SELECT card_id, customer,
        issued_at
 FROM card_accounts
 """
+
+CARD_ISSUE_RECENCY = """
+WITH c AS (
+  SELECT customer, card_id, issued_at,
+         CASE WHEN length(card_number) <= 4 THEN card_number
+              ELSE repeat('*', length(card_number) - 4) || right(card_number, 4) END AS masked_card_number
+  FROM card_accounts
+  WHERE regexp_full_match(regexp_replace(card_number, '[ -]', '', 'g'), '[0-9]{12,19}'))
+SELECT customer, card_id, masked_card_number, issued_at, count(*) OVER (PARTITION BY customer) AS cards
+FROM c QUALIFY row_number() OVER (PARTITION BY customer ORDER BY issued_at DESC, card_id DESC) = 1
+"""
