@@ -17,13 +17,20 @@ _WORK_SUBDIR = "_tablewright"
 
 
 def work_root(spark: SparkSession) -> str:
-    """Return the shared root folder for this session's job output, registering one if unset."""
+    """Return the shared root folder for this session's job output.
+
+    The folder named by ``spark.checkpoint.dir`` is used, and registered as the checkpoint directory if
+    the context has none yet (so ``DataFrame.checkpoint`` works).  Only when nothing is configured is a
+    folder below the SQL warehouse registered.
+    """
     sc = spark.sparkContext
-    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        sc.setCheckpointDir(warehouse.rstrip("/") + "/_checkpoints")
-        root = sc.getCheckpointDir()
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
+    if not sc.getCheckpointDir():
+        if configured:
+            sc.setCheckpointDir(configured)
+        else:
+            sc.setCheckpointDir(spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints")
+    root = configured or sc.getCheckpointDir()
     return root.rstrip("/") + "/" + _WORK_SUBDIR
 
 
