@@ -29,8 +29,9 @@ def spark(tmp_path_factory):
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    # A test session has no shared checkpoint folder; set one here, as a cluster would.
-    session.sparkContext.setCheckpointDir(str(base / "checkpoints"))
+    # Use the configured checkpoint folder; name one only where the session has none.
+    if not session.sparkContext.getConf().get("spark.checkpoint.dir", None):
+        session.sparkContext.setCheckpointDir(str(base / "checkpoints"))
     yield session
     session.stop()
 
