@@ -3,6 +3,8 @@
 import datetime as dt
 import random
 
+import pytest
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -22,9 +24,10 @@ def _events(n=3000, seed=3):
     return rows
 
 
-def test_with_previous_equals_unbucketed_lag(spark):
+@pytest.mark.parametrize("bucket_seconds", [60, 3600, 86400 * 30])
+def test_with_previous_equals_unbucketed_lag(spark, bucket_seconds):
     df = spark.createDataFrame(_events(), "k bigint, ts timestamp_ntz, id bigint, item string")
-    got = sequences.with_previous(df, "k", ["ts", "id"], ["item", "id"], sequences.time_bucket("ts", 3600))
+    got = sequences.with_previous(df, "k", ["ts", "id"], ["item", "id"], sequences.time_bucket("ts", bucket_seconds))
     w = Window.partitionBy("k").orderBy("ts", "id")
     want = df.select("*", F.lag("item").over(w).alias("prev_item"), F.lag("id").over(w).alias("prev_id"))
     assert got.exceptAll(want.select(got.columns)).count() == 0
@@ -50,10 +53,11 @@ def _sessions_brute(rows, gap):
     return sorted(out)
 
 
-def test_gap_sessions_match_brute_force(spark):
+@pytest.mark.parametrize("bucket_seconds", [60, 3600, 86400 * 30])
+def test_gap_sessions_match_brute_force(spark, bucket_seconds):
     rows = _events(2000, seed=11)
     df = spark.createDataFrame(rows, "k bigint, ts timestamp_ntz, id bigint, item string")
-    got = sequences.gap_sessions(df, "k", "ts", "id", gap_seconds=1800, bucket_seconds=3600)
+    got = sequences.gap_sessions(df, "k", "ts", "id", gap_seconds=1800, bucket_seconds=bucket_seconds)
     got_rows = sorted((r.k, r.session_start, r.session_end, r.actions) for r in got.collect())
     assert got_rows == _sessions_brute(rows, 1800)
 
@@ -76,3 +80,12 @@ def test_transitions_only_adjacent_and_ordered(spark):
     pairs = sequences.transitions(df, "k", "item", ["ts", "id"], sequences.time_bucket("ts"), carry=["id"])
     hits = pairs.where((F.col("prev_item") == "x") & (F.col("item") == "y"))
     assert sorted((r.k, r.prev_id, r.id) for r in hits.collect()) == [(3, 6, 7), (4, 8, 9)]
+
+
+def test_gap_sessions_count_copies_once(spark):
+    rows = _events(1500, seed=23)
+    copies = rows + rows[::4]  # every fourth action delivered twice
+    df = spark.createDataFrame(copies, "k bigint, ts timestamp_ntz, id bigint, item string")
+    got = sequences.gap_sessions(df, "k", "ts", "id", gap_seconds=1800, copies_share_tiebreak=True)
+    got_rows = sorted((r.k, r.session_start, r.session_end, r.actions) for r in got.collect())
+    assert got_rows == _sessions_brute(rows, 1800)
