@@ -121,3 +121,23 @@ def test_company_ingest_partitions_and_quarantine(spark, scratch):
     assert got == [(1, 5, dt.date(2025, 1, 10), 10), (3, 5, dt.date(2025, 1, 11), 11), (3, 6, dt.date(2025, 1, 11), 11)]
     assert [r.feed_id for r in spark.read.parquet(bad).collect()] == [2]
     assert rows.where(F.col("year") == 2025).count() == 3
+
+
+def test_daily_counts_survive_a_replayed_batch(spark, scratch):
+    import os
+
+    src, out, ckpt = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt"
+    _arrive(spark, [_activity(1, 7, "2025-01-10 08:00:00", T0), _activity(2, 7, "2025-01-10 09:00:00", T0)], ACTIVITY_LOG, src)
+    _arrive(spark, [_activity(3, 7, "2025-01-10 10:00:00", T0 + dt.timedelta(hours=1))], ACTIVITY_LOG, src)
+    run_until_caught_up(activity.start_daily_action_counts(spark, src, out, ckpt))
+    before = sorted(tuple(r) for r in activity.read_daily_action_counts(spark, out).collect())
+    # Simulate a crash after the last batch wrote its output but before it was committed: drop the
+    # commit marker this run created, so a restart replays that batch with the same id and data.
+    commits = sorted((f for f in os.listdir(f"{ckpt}/commits") if f.isdigit()), key=int)
+    last = commits[-1]
+    for name in (last, f".{last}.crc"):  # the marker and its checksum file
+        if os.path.exists(f"{ckpt}/commits/{name}"):
+            os.remove(f"{ckpt}/commits/{name}")
+    run_until_caught_up(activity.start_daily_action_counts(spark, src, out, ckpt))
+    after = sorted(tuple(r) for r in activity.read_daily_action_counts(spark, out).collect())
+    assert before == after == [(7, dt.date(2025, 1, 10), 3)]
