@@ -12,3 +12,19 @@ def test_directory_csv_and_parquet_tables_agree(spark):
     assert csv.exceptAll(parquet).count() == 0 and parquet.exceptAll(csv).count() == 0
     assert [c for c in parquet.columns] == [c.lower() for c in parquet.columns]
     assert parquet.columns[-2:] == ["bonus", "load_date"]
+
+
+def test_document_publish_replaces_only_its_load_date(spark):
+    import datetime as dt
+
+    from tablewright.plans import company
+    from tablewright.sinks.catalog import quote
+
+    first = company.company_docs_publish(spark, data_dir("sf0.001"), load_date=dt.date(2025, 3, 30)).count()
+    second = company.company_docs_publish(spark, data_dir("sf0.001"), load_date=dt.date(2025, 3, 31)).count()
+    table = spark.table(quote(company.DETAILS_TABLE))
+    by_day = {r.day: r["count"] for r in table.where("year = 2025 AND month = 3").groupBy("day").count().collect()}
+    assert by_day[30] == first and by_day[31] == second
+    again = company.company_docs_publish(spark, data_dir("sf0.001"), load_date=dt.date(2025, 3, 31)).count()
+    by_day_after = {r.day: r["count"] for r in spark.table(quote(company.DETAILS_TABLE)).groupBy("day").count().collect()}
+    assert again == second and by_day_after[31] == second and by_day_after[30] == first
