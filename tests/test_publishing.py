@@ -28,3 +28,14 @@ def test_document_publish_replaces_only_its_load_date(spark):
     again = company.company_docs_publish(spark, data_dir("sf0.001"), load_date=dt.date(2025, 3, 31)).count()
     by_day_after = {r.day: r["count"] for r in spark.table(quote(company.DETAILS_TABLE)).groupBy("day").count().collect()}
     assert again == second and by_day_after[31] == second and by_day_after[30] == first
+
+
+def test_activity_publish_replaces_the_managed_table(spark):
+    from tablewright.plans import activity
+    from tablewright.sinks.catalog import quote
+
+    n = spark.read.parquet(f"{data_dir('sf0.001')}/activity_log.parquet").count()
+    assert activity.activity_log_publish(spark, data_dir("sf0.001")).count() == n
+    activity.activity_log_publish(spark, data_dir("sf0.001"))
+    assert spark.table(quote(activity.PUBLISH_TABLE)).count() == n  # replaced, not appended
+    assert spark.catalog.databaseExists(activity.PUBLISH_DATABASE)
