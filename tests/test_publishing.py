@@ -39,3 +39,15 @@ def test_activity_publish_replaces_the_managed_table(spark):
     activity.activity_log_publish(spark, data_dir("sf0.001"))
     assert spark.table(quote(activity.PUBLISH_TABLE)).count() == n  # replaced, not appended
     assert spark.catalog.databaseExists(activity.PUBLISH_DATABASE)
+
+
+def test_folder_layouts_of_published_files(spark):
+    import re
+
+    from tablewright.plans import activity, company
+
+    by_day = activity.activity_by_day_json(spark, data_dir("sf0.001"))
+    files = by_day.inputFiles()
+    assert files and all(re.search(r"/year=\d{4}/month=\d{1,2}/day=\d{1,2}/[^/]+\.json", f) for f in files)
+    quarantined = company.company_feed_quarantine(spark, data_dir("sf0.001"))
+    assert all("/quarantine/" in f for f in quarantined.inputFiles())
