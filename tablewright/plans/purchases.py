@@ -227,7 +227,10 @@ def model_co_purchase_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _frequent_sets(spark: SparkSession, data_dir: str, share: float) -> tuple[DataFrame, int]:
-    sets = _customer_sets(spark, data_dir)
+    # The sets are read by the count, by FP-growth's passes and again when its itemsets are read; they
+    # are checkpointed once (one row per customer) instead of being re-aggregated from purchases each time.
+    work_root(spark)
+    sets = _customer_sets(spark, data_dir).checkpoint(eager=True)
     n = sets.count()
     return mining.frequent_itemsets(sets, "models", mining.min_support_count(n, share), n), n
 
