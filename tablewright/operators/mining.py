@@ -156,9 +156,13 @@ def recommend_unseen(
     ``k`` plus the most items any user has, which still leaves ``k`` unseen items after filtering.
     Ties in score go to the smaller item id.
     """
+    # The interactions feed both indices, ALS and the seen-item sets: checkpoint them once, and the
+    # indexed table after the joins, instead of recomputing them for every reader.
+    work_root(interactions.sparkSession)
+    interactions = interactions.checkpoint(eager=True)
     items_idx = dense_index(interactions.select(item).distinct(), "_item_idx")
     users_idx = dense_index(interactions.select(user).distinct(), "_user_idx")
-    data = interactions.join(items_idx, item).join(users_idx, user)
+    data = interactions.join(items_idx, item).join(users_idx, user).checkpoint(eager=True)
     als = ALS(
         userCol="_user_idx",
         itemCol="_item_idx",
@@ -172,8 +176,7 @@ def recommend_unseen(
         coldStartStrategy="drop",
         nonnegative=True,
     )
-    work_root(interactions.sparkSession)  # ALS cuts its lineage in the session's checkpoint folder
-    model = als.fit(data)
+    model = als.fit(data)  # ALS also cuts its lineage in the session's checkpoint folder
     factors = model.itemFactors.limit(MAX_SCORED_ITEMS + 1).collect()
     if len(factors) <= MAX_SCORED_ITEMS:
         top = _top_unseen_by_expression(model, data, factors, k)
