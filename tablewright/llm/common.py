@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import sys
 import types
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,3 +53,39 @@ def worker_store(name: str) -> dict:
     """
     module = sys.modules.setdefault("_tablewright_worker_store", types.ModuleType("_tablewright_worker_store"))
     return module.__dict__.setdefault(name, {})
+
+
+def whole_groups(batches: Iterator, keys: list[str]) -> Iterator:
+    """Join sorted Arrow batches into tables that never end within a group of equal ``keys``."""
+    import pyarrow as pa
+
+    rest: list = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        columns = [batch.column(batch.schema.get_field_index(k)) for k in keys]
+        last = [c[-1] for c in columns]
+        start = batch.num_rows - 1
+        while start and all(c[start - 1] == value for c, value in zip(columns, last, strict=True)):
+            start -= 1
+        if start == 0 and rest and all(rest[-1][k][-1] == value for k, value in zip(keys, last, strict=True)):
+            rest.append(batch)
+            continue
+        if start or rest:
+            yield pa.Table.from_batches([*rest, batch.slice(0, start)]).combine_chunks()
+        rest = [batch.slice(start)]
+    if rest:
+        yield pa.Table.from_batches(rest).combine_chunks()
+
+
+def in_blocks(members: DataFrame, node: str, size: str, block: int) -> DataFrame:
+    """Spread large groups over tasks that together see every pair of members.
+
+    A group of ``size`` rows is cut into blocks of about ``block`` rows by a hash of ``node``.  Each row goes
+    to the tasks (``low``, ``high``) of its own ``part`` and every other one; where they differ, only pairs
+    between the two are left to compare.
+    """
+    parts = F.ceil(F.col(size) / block)
+    dealt = members.withColumns({"_parts": parts, "part": F.pmod(F.xxhash64(node), parts)}).drop(size)
+    dealt = dealt.withColumn("_other", F.explode(F.expr("sequence(0L, _parts - 1)")))
+    return dealt.withColumns({"low": F.least("part", "_other"), "high": F.greatest("part", "_other")}).drop("_parts", "_other")

@@ -14,7 +14,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm.common import materialize, worker_store
+from tablewright.llm.common import in_blocks, materialize, whole_groups, worker_store
 from tablewright.llm.components import connected_components
 from tablewright.shipping import ship_by_value
 
@@ -27,7 +27,9 @@ ROWS = 4
 HASHES = BANDS * ROWS
 # Minima compared between two looks at the posterior.
 STEP = 16
-MISS = 1e-7
+MISS = 1e-5
+# Groups of more documents are compared in blocks of about so many.
+BLOCK = 1_000
 SEED = 8
 
 _WORDS_AT_ONCE = 20_000
@@ -168,12 +170,23 @@ def plausible(pairs: DataFrame, signed: DataFrame, threshold: float, miss: float
     return joined.mapInArrow(prune, f"a {node}, b {node}")
 
 
+def is_similar(a, b, min_percent: int) -> bool:
+    """Whether two sorted sets share at least ``min_percent`` % of what either holds."""
+    import numpy as np
+
+    if 100 * min(len(a), len(b)) < min_percent * max(len(a), len(b)):
+        return False
+    both = np.concatenate([a, b])
+    both.sort(kind="stable")  # two sorted runs are merged
+    common = int((both[1:] == both[:-1]).sum())
+    return 100 * common >= min_percent * (len(both) - common)
+
+
 def similar(pairs: DataFrame, texts: DataFrame, min_percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough.  ``texts`` has (rep, text)."""
     node = pairs.schema["a"].dataType.simpleString()
 
     def verify(batches: Iterator) -> Iterator:
-        import numpy as np
         import pyarrow as pa
 
         last, known = None, None
@@ -182,9 +195,7 @@ def similar(pairs: DataFrame, texts: DataFrame, min_percent: int) -> DataFrame:
             for a, text_a, text_b in zip(batch.column(0), batch.column(2), batch.column(3), strict=True):
                 if last is None or a != last:  # rows with the same a mostly follow each other
                     last, known = a, shingle_set(text_a.as_py())
-                other = shingle_set(text_b.as_py())
-                common = len(np.intersect1d(known, other, assume_unique=True))
-                good.append(100 * common >= min_percent * (len(known) + len(other) - common))
+                good.append(is_similar(known, shingle_set(text_b.as_py()), min_percent))
             keep = pa.array(good, pa.bool_())
             yield pa.RecordBatch.from_arrays([batch.column(k).filter(keep) for k in (0, 1)], ["a", "b"])
 
@@ -201,9 +212,10 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, min_percent: int = MIN
     words (or NULL) links with nothing; a row without doc_id takes part in nothing, has no component and
     is kept; repeated rows are all kept or all dropped.
 
-    In each band, everything is first compared with the smallest member only.  Members that this leaves
-    apart are then compared with everything they aren't linked to yet, so no pair of a band is left out,
-    and a large group of near copies costs a comparison for each member rather than for each pair.
+    Documents that agree in a band are first compared with the smallest one only, which joins most of a
+    large group of near copies at one comparison each.  Where that leaves documents apart, tasks compare
+    what isn't linked yet, so no pair of a band is left out; they return the links that join groups, never
+    all pairs.
     """
     signed = materialize(spark, sketches(docs), "sketches")
     same_set = ["n_shingles", "set_a", "set_b"]
@@ -220,13 +232,10 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, min_percent: int = MIN
     texts = materialize(spark, texts, "candidate-texts")
     threshold = min_percent / 100
 
-    def linked(pairs: DataFrame) -> DataFrame:
-        return similar(plausible(pairs, classes, threshold), texts, min_percent)
-
     with_hub = members.where("rep != hub").select(F.col("hub").alias("a"), F.col("rep").alias("b")).distinct()
-    links = materialize(spark, linked(with_hub), "links")
-    apart = _apart(members, connected_components(spark, links)).join(with_hub, ["a", "b"], "left_anti")
-    links = links.unionByName(materialize(spark, linked(apart), "links"))
+    links = materialize(spark, similar(plausible(with_hub, classes, threshold), texts, min_percent), "links")
+    apart = _links_between(members, connected_components(spark, links), classes, texts, min_percent)
+    links = links.unionByName(materialize(spark, apart, "links"))
     found = connected_components(spark, links).select(F.col("node").alias("rep"), "component")
 
     component = F.coalesce("component", "rep")
@@ -239,23 +248,91 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, min_percent: int = MIN
     )
 
 
-def _apart(members: DataFrame, found: DataFrame) -> DataFrame:
-    """Pairs (a, b), a < b, that share a band but no component.
-
-    In each band the largest component needn't be compared with itself, so one side of every pair is
-    outside it.
-    """
+def _links_between(
+    members: DataFrame, found: DataFrame, classes: DataFrame, texts: DataFrame, min_percent: int
+) -> DataFrame:
+    """Links (a, b) that join components of ``found`` among documents that agree in a band."""
+    node = classes.schema["rep"].dataType.simpleString()
     placed = members.join(found.withColumnRenamed("node", "rep"), "rep", "left").select(
         "band", "value", "rep", F.coalesce("component", "rep").alias("component")
     )
-    sizes = placed.groupBy("band", "value", "component").agg(F.count("*").alias("n"))
-    whole = sizes.groupBy("band", "value").agg(
-        F.max(F.struct("n", "component"))["component"].alias("largest"), F.count("*").alias("components")
+    bands = placed.groupBy("band", "value").agg(
+        F.count("*").alias("n"), F.min("component").alias("least"), F.max("component").alias("most")
     )
-    mixed = placed.join(whole.where("components > 1").drop("components"), ["band", "value"])
-    outside = mixed.where("component != largest").select("band", "value", F.col("rep").alias("x"), F.col("component").alias("cx"))
-    pairs = outside.join(mixed, ["band", "value"]).where("cx != component")
-    return pairs.select(F.least("x", "rep").alias("a"), F.greatest("x", "rep").alias("b")).distinct()
+    mixed = placed.join(bands.where("least != most").drop("least", "most"), ["band", "value"])
+    task = ["band", "value", "low", "high"]
+    return (
+        in_blocks(mixed, "rep", "n", BLOCK)
+        .join(classes.select("rep", "bands"), "rep")
+        .join(texts, "rep")
+        .select(*task, "part", "rep", "component", "bands", "text")
+        .repartition(*task)
+        .sortWithinPartitions(*task)
+        .mapInArrow(lambda batches: _compare_groups(batches, task, min_percent), f"a {node}, b {node}")
+    )
+
+
+def _compare_groups(batches: Iterator, task: list[str], min_percent: int) -> Iterator:
+    import numpy as np
+    import pyarrow as pa
+
+    least = [(n, fewest_matches(n, min_percent / 100, MISS)) for n in range(STEP, HASHES + 1, STEP)]
+    for rows in whole_groups(batches, task):
+        keys = [rows[k].to_numpy() for k in task]
+        bands = rows["bands"].combine_chunks().flatten().to_numpy().reshape(-1, BANDS)
+        part, texts = rows["part"].to_numpy(), rows["text"]
+        component = np.unique(rows["component"].to_numpy(), return_inverse=True)[1]
+        new = np.any([np.diff(k) != 0 for k in keys], axis=0)
+        edges = [0, *(np.flatnonzero(new) + 1), len(rows)]
+        found = []
+        for a, b in zip(edges, edges[1:], strict=False):
+            if b - a > 1:
+                across = part[a:b] if keys[2][a] != keys[3][a] else None
+                text = texts.slice(a, b - a)
+                links = _join_components(bands[a:b], keys[0][a], component[a:b], across, text, least, min_percent)
+                found += [(a + i, a + j) for i, j in links]
+        rep = rows["rep"].combine_chunks()
+        yield pa.RecordBatch.from_arrays([rep.take(pa.array([f[k] for f in found], pa.int64())) for k in (0, 1)], ["a", "b"])
+
+
+def _join_components(bands, band: int, component, across, texts, least, min_percent: int) -> list[tuple[int, int]]:
+    """Positions of linked documents of different components, one link for each two components it joins.
+
+    Pairs that agree in an earlier band are left to that one.  The likeliest pairs come first, so most
+    others needn't be verified any more.
+    """
+    import numpy as np
+
+    minima = bands.view(np.uint16).reshape(-1, HASHES)
+    left, right, matches = [], [], []
+    for i in range(len(bands) - 1):
+        j = np.flatnonzero(component[i + 1 :] != component[i]) + i + 1
+        if across is not None:
+            j = j[across[j] != across[i]]
+        equal = np.zeros(len(j), np.int64)
+        for n, needed in least:
+            if not len(j):
+                break
+            equal += (minima[j, n - STEP : n] == minima[i, n - STEP : n]).sum(axis=1)
+            j, equal = j[equal >= needed], equal[equal >= needed]
+        first = ~(bands[j, :band] == bands[i, :band]).any(axis=1)
+        left.append(np.full(first.sum(), i))
+        right.append(j[first])
+        matches.append(equal[first])
+    left, right, matches = (np.concatenate(x) for x in (left, right, matches))
+    component = component.copy()
+    sets: dict[int, object] = {}
+    links = []
+    for k in np.argsort(-matches, kind="stable"):
+        i, j = int(left[k]), int(right[k])
+        if component[i] != component[j]:
+            for x in (i, j):
+                if x not in sets:
+                    sets[x] = shingle_set(texts[x].as_py())
+            if is_similar(sets[i], sets[j], min_percent):
+                links.append((i, j))
+                component[component == component[j]] = component[i]
+    return links
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:

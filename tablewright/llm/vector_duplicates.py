@@ -14,7 +14,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm.common import materialize
+from tablewright.llm.common import in_blocks, materialize, whole_groups
 from tablewright.llm.components import connected_components
 from tablewright.shipping import ship_by_value
 
@@ -173,17 +173,11 @@ def near_duplicate_vectors(spark: SparkSession, table: DataFrame, key: str = "ve
     hashed = materialize(spark, hashed, "vector-codes")
     entries = hashed.select("rep", "length", F.explode(F.array_distinct("codes")).alias("bucket"))
     shared = entries.groupBy("length", "bucket").agg(F.count("*").alias("n")).where("n > 1")
-    blocks = F.ceil(F.col("n") / BLOCK)
-    members = (
-        entries.join(shared, ["length", "bucket"])
-        .select("rep", "length", "bucket", blocks.alias("blocks"), F.pmod(F.xxhash64("rep"), blocks).alias("block"))
-        .withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
-        .select("rep", "length", "bucket", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-    )
+    members = in_blocks(entries.join(shared, ["length", "bucket"]), "rep", "n", BLOCK)
     task = ["length", "bucket", "low", "high"]
     compared = (
         members.join(hashed.drop("length"), "rep")
-        .select(*task, "block", "rep", "weight", "vector", "codes")
+        .select(*task, "part", "rep", "weight", "vector", "codes")
         .repartition(*task)
         .sortWithinPartitions(*task)
         .mapInArrow(lambda batches: _compare_groups(batches, n_tables), f"rep {node}, links bigint, root {node}")
@@ -244,11 +238,10 @@ def _compare_groups(batches: Iterator, n_tables: int) -> Iterator:
     import pyarrow as pa
 
     def results(rows: pa.Table) -> pa.RecordBatch:
-        """``rows`` holds whole groups."""
-        rows = rows.combine_chunks()
+        """Links in ``rows``, whole groups of vectors of one length."""
         length = rows["length"][0].as_py()
         buckets_, low, high, block, weights = (
-            rows[c].to_numpy() for c in ("bucket", "low", "high", "block", "weight")
+            rows[c].to_numpy() for c in ("bucket", "low", "high", "part", "weight")
         )
         vectors = rows["vector"].combine_chunks().flatten().to_numpy().reshape(-1, length)
         codes = rows["codes"].combine_chunks().flatten().to_numpy().reshape(len(rows), n_tables, -1)
@@ -266,27 +259,9 @@ def _compare_groups(batches: Iterator, n_tables: int) -> Iterator:
             [rep.take(pa.array(told)), pa.array(links[told]), rep.take(pa.array(root[told]))], ["rep", "links", "root"]
         )
 
-    rest: list[pa.RecordBatch] = []
-    last = None
-    for batch in batches:
-        groups = list(zip(*(batch.column(k).to_pylist() for k in range(4)), strict=True))
-        if not groups:
-            continue
-        # All rows of a length go together, but for a group that may go on in the next batch.
-        start = 0
-        for k in range(1, len(groups) + 1):
-            if k == len(groups) or groups[k][0] != groups[k - 1][0]:
-                end = k
-                if k == len(groups):
-                    end = next((i + 1 for i in range(k - 2, start - 1, -1) if groups[i] != groups[-1]), start)
-                if groups[start] != last and rest:
-                    yield results(pa.Table.from_batches(rest))
-                    rest = []
-                if end > start:
-                    yield results(pa.Table.from_batches([*rest, batch.slice(start, end - start)]))
-                    rest = []
-                rest += [batch.slice(end, k - end)] if k > end else []
-                start = k
-        last = groups[-1]
-    if rest:
-        yield results(pa.Table.from_batches(rest))
+    for rows in whole_groups(batches, ["length", "bucket", "low", "high"]):
+        lengths = rows["length"].to_numpy()
+        edges = [0, *(np.flatnonzero(np.diff(lengths)) + 1), len(rows)]
+        for a, b in zip(edges, edges[1:], strict=False):
+            if b > a:
+                yield results(rows.slice(a, b - a).combine_chunks())
