@@ -28,7 +28,7 @@ MAX_KINDS = 1_000
 MOST = 3.0
 # For what no labelled page shows.
 UNKNOWN_WORD = 1.0
-UNKNOWN_TAG = -1.0
+UNKNOWN_TAG = -0.3
 # A tag costs at least this much.
 LEAST_TAG_COST = 0.1
 

@@ -25,9 +25,9 @@ ship_by_value(__name__)
 CAPACITY = 2048
 END_ID = 0
 # Effort of the search: looks at one filling's items, fillings kept for each largest piece, fillings tried in all.
-FILLING_STEPS = 1_000
-FILLINGS = 4
-TRIED = 6_000
+FILLING_STEPS = 150
+FILLINGS = 2
+TRIED = 3_000
 # Pieces of one length are numbered in so many parts.
 PARTS = 256
 
