@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # Separators people type inside card numbers.
 CARD_SEPARATORS = "[ -]"
 # A plausible card number: only ASCII digits, 12 to 19 of them.
-CARD_DIGITS_SHAPE = r"^[0-9]{12,19}$"
+CARD_DIGITS_SHAPE = r"^[0-9]{12,19}\z"
 
 
 def card_digits(col: Column | str) -> Column:

@@ -1,8 +1,8 @@
-"""Equi-joins and code lookups against small dimension tables.
+"""Equi-joins and code lookups against dimension tables.
 
-A dimension is broadcast only after its row count is checked against ``max_broadcast_rows``; above
-that bound the join falls back to Spark's shuffle join.  Broadcasting keeps a skewed fact key (one
-department holding a third of all employees) from landing in a single shuffle partition.
+Spark broadcasts a dimension that is small by its size in bytes, which keeps a skewed fact key (one
+department holding a third of all employees) from landing in a single shuffle partition; larger ones are
+joined by shuffle, where adaptive execution splits skewed partitions.
 """
 
 from __future__ import annotations
@@ -10,32 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension (in rows) that is broadcast to every task.
-MAX_BROADCAST_ROWS = 2_000_000
-
-
-def sized_broadcast(small: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``small`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged."""
-    n = small.limit(max_rows + 1).count()
-    return F.broadcast(small) if n <= max_rows else small
-
 
 def join_on(
-    left: DataFrame, right: DataFrame, left_key: str, right_key: str, how: str = "inner", small_right: bool = True
+    left: DataFrame, right: DataFrame, left_key: str, right_key: str, how: str = "inner"
 ) -> DataFrame:
     """Single-key equi-join keeping both key columns (NULL keys never match).
 
-    ``how='right'`` with a small right side is computed as the broadcast inner join plus the right rows
-    that match nothing, so the large left side is never hash-partitioned on a skewed key.
+    ``how='right'`` is computed as the inner join plus the right rows that match nothing, so that a small
+    right side can be broadcast and the left side isn't hash-partitioned on a skewed key.
     """
     cond = left[left_key] == right[right_key]
-    if not small_right:
-        return left.join(right, cond, how)
-    dim = sized_broadcast(right)
-    if how in ("inner", "left", "left_outer", "left_semi", "left_anti"):
-        return left.join(dim, cond, how)
     if how in ("right", "right_outer"):
-        matched = left.join(dim, cond, "inner")
+        matched = left.join(right, cond, "inner")
         keys = left.where(F.col(left_key).isNotNull()).select(F.col(left_key).alias("_k")).distinct()
         unmatched = right.join(keys, right[right_key] == keys["_k"], "left_anti")
         padding = [F.lit(None).cast(f.dataType).alias(f.name) for f in left.schema.fields]
@@ -50,7 +36,7 @@ def decode_column(df: DataFrame, column: str, lookup: DataFrame, code: str, labe
     multiply rows, as in any join.
     """
     lk = lookup.select(F.col(code).alias("_code"), F.col(label).alias("_label"))
-    joined = df.join(sized_broadcast(lk), df[column] == F.col("_code"), "left")
+    joined = df.join(lk, df[column] == F.col("_code"), "left")
     return joined.select(*[F.col("_label").alias(c) if c == column else df[c] for c in df.columns])
 
 

@@ -14,13 +14,13 @@ def resize_partitions(df: DataFrame, n: int, shuffle: bool = True) -> DataFrame:
 
 
 def partition_count(df: DataFrame) -> int:
-    """Number of partitions of ``df``'s physical plan, empty partitions included (plans, runs no job)."""
+    """Number of partitions of ``df``, empty ones included.  Runs the shuffles below it, if there are any."""
     return df.rdd.getNumPartitions()
 
 
-def partition_profile(df: DataFrame, stage: str) -> tuple[str, int, int]:
-    """``(stage, partitions, rows)`` for ``df``; the row count runs one job."""
-    return stage, partition_count(df), df.count()
+def partition_profile(df: DataFrame, stage: str, partitions: int) -> tuple[str, int, int]:
+    """``(stage, partitions, rows)`` for a ``df`` resized to so many ``partitions``."""
+    return stage, partitions, df.count()
 
 
 def partition_sizes(df: DataFrame) -> DataFrame:

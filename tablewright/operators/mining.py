@@ -6,67 +6,24 @@ Input is one row per key (customer) holding its set of distinct items, as built
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.ml.fpm import FPGrowth
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewright.operators import joins
-from tablewright.session import work_root
-from tablewright.shipping import ship_by_value
-
-ship_by_value(__name__)
-
-# Cells of the dense incidence matrix built per chunk of sets (bounds task memory).
-_CHUNK_CELLS = 4_000_000
-
-
-def _pair_counts_partition(batches: Iterator[pd.DataFrame], items: str) -> Iterator[pd.DataFrame]:
-    """Co-occurrence counts of one partition of sets, combined before they leave the task.
-
-    Each chunk of sets becomes a dense 0/1 incidence matrix X (sets x items of the chunk) and X'X
-    gives, for every item pair, the number of sets holding both -- a per-partition partial aggregate,
-    so the shuffle carries at most one row per item pair and partition.
-    """
-    partial: list[pd.DataFrame] = []
-    for pdf in batches:
-        sets = pdf[items]
-        if sets.empty:
-            continue
-        exploded = sets.explode().dropna()
-        if exploded.empty:
-            continue
-        codes, labels = pd.factorize(exploded.to_numpy(), sort=True)
-        rows = exploded.index.to_numpy()
-        _, row_codes = np.unique(rows, return_inverse=True)
-        n_sets, n_items = int(row_codes.max()) + 1, len(labels)
-        step = max(1, _CHUNK_CELLS // max(n_items, 1))
-        gram = np.zeros((n_items, n_items), dtype=np.int64)
-        for lo in range(0, n_sets, step):
-            sel = (row_codes >= lo) & (row_codes < lo + step)
-            x = np.zeros((min(step, n_sets - lo), n_items), dtype=np.float32)
-            x[row_codes[sel] - lo, codes[sel]] = 1.0
-            gram += (x.T @ x).astype(np.int64)
-        a, b = np.triu_indices(n_items, k=1)
-        n = gram[a, b]
-        keep = n > 0
-        labels = np.asarray(labels, dtype=object)
-        partial.append(pd.DataFrame({"item_a": labels[a[keep]], "item_b": labels[b[keep]], "sets": n[keep]}))
-    if partial:
-        yield pd.concat(partial).groupby(["item_a", "item_b"], as_index=False)["sets"].sum()
+_PAIRS = """
+flatten(transform(_items, (x, i) ->
+  transform(slice(_items, i + 2, size(_items)), y -> struct(x AS item_a, y AS item_b))))
+"""
 
 
 def pair_counts(sets: DataFrame, items: str = "items") -> DataFrame:
     """For every unordered pair of different items held together by at least one set: the number of
-    such sets.  Pairs are written ``item_a < item_b`` by code point.  Items must be distinct per set."""
-    partials = sets.select(items).mapInPandas(
-        lambda it: _pair_counts_partition(it, items), "item_a string, item_b string, sets long"
-    )
-    return partials.groupBy("item_a", "item_b").agg(F.sum("sets").alias("sets"))
+    such sets.  Pairs are written ``item_a < item_b`` by code point.
+
+    Pairs are counted inside each task first, so the shuffle carries a row per pair and task.
+    """
+    pairs = sets.select(F.array_sort(F.array_distinct(items)).alias("_items")).select(F.explode(F.expr(_PAIRS)).alias("p"))
+    return pairs.groupBy("p.item_a", "p.item_b").agg(F.count("*").alias("sets"))
 
 
 def min_support_count(n_sets: int, share: float) -> int:
@@ -116,107 +73,33 @@ def association_rules(itemsets: DataFrame, n_sets: int, min_confidence: float) -
     )
 
 
-def dense_index(df: DataFrame, out: str) -> DataFrame:
-    """``df`` plus ``out``, a dense 0-based integer id per row.
+def recommend_unseen(sets: DataFrame, user: str, items: str, k: int) -> DataFrame:
+    """Top ``k`` items for each user that the user doesn't have: (user, rank, item, score).
 
-    ``zipWithIndex`` numbers rows partition by partition after one job that counts each partition, so
-    no single task sees all rows (a global ``row_number`` window would).
+    ``sets`` has one row per user with its set of distinct items.  An item's score is the sum, over the
+    user's items, of the share of that item's holders who also have the new one; ties go to the item
+    that is smaller by code point.  Users without any item get the items that most users have.
     """
-    indexed = df.rdd.zipWithIndex().map(lambda pair: (*pair[0], pair[1]))
-    return indexed.toDF([*df.columns, out]).withColumn(out, F.col(out).cast("int"))
-
-
-# Largest item set whose ALS factors are embedded in the scoring expression (items x rank floats).
-MAX_SCORED_ITEMS = 20_000
-
-
-def _dot(u, v):
-    products = F.zip_with(u, v, lambda a, b: a.cast("double") * b.cast("double"))
-    return F.aggregate(products, F.lit(0.0), lambda acc, x: acc + x)
-
-
-def recommend_unseen(
-    interactions: DataFrame,
-    user: str,
-    item: str,
-    k: int,
-    rank: int = 10,
-    reg: float = 0.05,
-    alpha: float = 20.0,
-    max_iter: int = 10,
-    seed: int = 7,
-) -> DataFrame:
-    """Top ``k`` items each user has not interacted with, scored by implicit-feedback ALS.
-
-    ``interactions`` holds one row per (user, item) with a ``strength`` (purchase count).  Users and
-    items get dense integer ids for ALS.  When the item set is small enough (checked against
-    ``MAX_SCORED_ITEMS``) its factors are embedded in one expression that scores every item for each
-    user row, drops the user's own items and keeps the best ``k`` -- a per-row computation, no join of
-    users with items.  Larger item sets go through ALS's blocked ``recommendForAllUsers`` asking for
-    ``k`` plus the most items any user has, which still leaves ``k`` unseen items after filtering.
-    Ties in score go to the smaller item id.
-    """
-    # The interactions feed both indices, ALS and the seen-item sets: checkpoint them once, and the
-    # indexed table after the joins, instead of recomputing them for every reader.
-    work_root(interactions.sparkSession)
-    interactions = interactions.checkpoint(eager=True)
-    items_idx = dense_index(interactions.select(item).distinct(), "_item_idx")
-    users_idx = dense_index(interactions.select(user).distinct(), "_user_idx")
-    data = interactions.join(items_idx, item).join(users_idx, user).checkpoint(eager=True)
-    als = ALS(
-        userCol="_user_idx",
-        itemCol="_item_idx",
-        ratingCol="strength",
-        implicitPrefs=True,
-        rank=rank,
-        regParam=reg,
-        alpha=alpha,
-        maxIter=max_iter,
-        seed=seed,
-        coldStartStrategy="drop",
-        nonnegative=True,
-    )
-    model = als.fit(data)  # ALS also cuts its lineage in the session's checkpoint folder
-    factors = model.itemFactors.limit(MAX_SCORED_ITEMS + 1).collect()
-    if len(factors) <= MAX_SCORED_ITEMS:
-        top = _top_unseen_by_expression(model, data, factors, k)
-    else:
-        top = _top_unseen_by_blocks(model, data, k)
-    return top.join(users_idx, "_user_idx").join(joins.sized_broadcast(items_idx), "_item_idx").select(
-        user, "rank", item, F.col("score").cast("double").alias("score")
-    )
-
-
-def _top_unseen_by_expression(model, data: DataFrame, factors: list, k: int) -> DataFrame:
-    catalog = F.array(
-        *[
-            F.struct(F.lit(int(r.id)).alias("idx"), F.array(*[F.lit(float(x)) for x in r.features]).alias("f"))
-            for r in factors
-        ]
-    )
-    seen = data.groupBy("_user_idx").agg(F.collect_set("_item_idx").alias("_seen"))
-    users = model.userFactors.select(F.col("id").alias("_user_idx"), F.col("features").alias("_uf")).join(
-        seen, "_user_idx"
-    )
-    scored = F.transform(catalog, lambda it: F.struct((-_dot(F.col("_uf"), it["f"])).alias("neg"), it["idx"].alias("idx")))
-    unseen = F.filter(scored, lambda s: ~F.array_contains(F.col("_seen"), s["idx"]))
-    best = F.slice(F.sort_array(unseen), 1, k)
-    return users.select("_user_idx", F.posexplode(best).alias("_pos", "s")).select(
-        "_user_idx",
-        (F.col("_pos") + 1).cast("int").alias("rank"),
-        F.col("s.idx").alias("_item_idx"),
-        (-F.col("s.neg")).alias("score"),
-    )
-
-
-def _top_unseen_by_blocks(model, data: DataFrame, k: int) -> DataFrame:
-    most_seen = data.groupBy("_user_idx").count().agg(F.max("count")).first()[0] or 0
-    candidates = model.recommendForAllUsers(k + most_seen).select(
-        "_user_idx", F.explode("recommendations").alias("rec")
-    )
-    scored = candidates.select("_user_idx", F.col("rec._item_idx").alias("_item_idx"), F.col("rec.rating").alias("score"))
-    unseen = scored.join(data.select("_user_idx", "_item_idx"), ["_user_idx", "_item_idx"], "left_anti")
-    best = Window.partitionBy("_user_idx").orderBy(F.col("score").desc(), F.col("_item_idx"))
-    return unseen.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).drop("score").join(
-        scored, ["_user_idx", "_item_idx"]
+    held = sets.select(F.col(user).alias("user"), F.explode(items).alias("item")).where(F.col("item").isNotNull())
+    holders = held.groupBy("item").agg(F.count("*").alias("holders"))
+    pairs = pair_counts(sets, items)
+    both_ways = pairs.unionByName(pairs.select(F.col("item_b").alias("item_a"), F.col("item_a").alias("item_b"), "sets"))
+    also_held = both_ways.withColumnRenamed("item_a", "item").join(holders, "item")
+    likely = also_held.select("item", F.col("item_b").alias("other"), (F.col("sets") / F.col("holders")).alias("share"))
+    # An item stands for itself with a NULL share, which marks it as held.
+    likely = likely.unionByName(holders.select("item", F.col("item").alias("other"), F.lit(None).cast("double").alias("share")))
+    scored = held.join(likely, "item").groupBy("user", "other").agg(
+        F.sum("share").alias("score"), F.bool_or(F.col("share").isNull()).alias("held")
     )
+    best = Window.partitionBy("user").orderBy(F.desc("score"), "other")
+    known = scored.where("NOT held").withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+
+    n_users = F.count("*").alias("users")
+    popular = holders.orderBy(F.desc("holders"), "item").limit(k)
+    popular = popular.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("holders"), "item")))
+    without = sets.where(F.size(F.array_compact(items)) == 0).select(F.col(user).alias("user"), F.lit(1).alias("_all"))
+    share = popular.join(sets.agg(n_users).withColumn("_all", F.lit(1)), F.lit(1) == F.col("_all"))
+    share = share.select("_all", F.col("item").alias("other"), "rank", (F.col("holders") / F.col("users")).alias("score"))
+    columns = ["user", "rank", "other", "score"]
+    found = known.select(*columns).unionByName(without.join(share, "_all").select(*columns))
+    return found.withColumn("rank", F.col("rank").cast("int"))

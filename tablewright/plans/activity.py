@@ -18,7 +18,7 @@ from tablewright.functions.text import is_blank
 from tablewright.functions.timestamps import date_parts, event_time, micros_between, ntz_literal
 from tablewright.operators import columns, dates, quality, sequences
 from tablewright.operators.aggregates import top_n
-from tablewright.session import new_run_dir, table_path
+from tablewright.session import new_output_dir, new_run_dir, table_path
 from tablewright.sinks import catalog, files, incremental
 from tablewright.sources import schemas
 from tablewright.sources.tables import read_declared, read_table
@@ -159,7 +159,9 @@ def duplicate_log_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_arrivals(spark: SparkSession, data_dir: str, late_after: int = LATE_AFTER_SECONDS) -> DataFrame:
     """Actions received more than ``late_after`` seconds after their event time."""
-    timed = _with_event_time(_log(spark, data_dir)).where(F.col("event_time").isNotNull())
+    # Behind a generator, the filters can't make Spark parse the time stamp again.
+    parsed = _log(spark, data_dir).select("*", F.explode(F.array(event_time("time_stamp"))).alias("event_time"))
+    timed = parsed.where(F.col("event_time").isNotNull())
     delay_micros = micros_between("event_time", "received_at")
     late = timed.where(delay_micros > F.lit(late_after * 1_000_000)).dropDuplicates(["log_id"])
     return late.select(
@@ -201,7 +203,7 @@ def activity_log_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = quality.label_failures(log, activity_checks(log))
     out = new_run_dir(spark, "activity-validation")
     quality.write_split(labelled, "reason", out)
-    stored = spark.read.parquet(out)
+    stored = spark.read.schema(T.StructType([*log.schema.fields, T.StructField("outcome", T.StringType())])).parquet(out)
     return stored.where(F.col("outcome") != quality.PASSED).select(
         "log_id", "user_id", "user_activity", "time_stamp", F.col("outcome").alias("reason")
     )
@@ -235,7 +237,7 @@ def activity_log_publish(spark: SparkSession, data_dir: str, as_of: dt.date = RE
     raw = read_declared(spark, table_path(data_dir, "activity_log"), schemas.ACTIVITY_LOG, strict=True)
     log = columns.rename_positional(raw, PUBLISHED_COLUMNS)
     rows = login_details(log)
-    run = new_run_dir(spark, "activity-publish")
+    run = new_output_dir(spark, "activity-publish")
     files.write_csv(rows, f"{run}/login_details_csv")
     catalog.ensure_database(spark, PUBLISH_DATABASE, location=f"{run}/{PUBLISH_DATABASE}.db")
     catalog.save_table(rows, PUBLISH_TABLE, "parquet", "overwrite")
@@ -301,6 +303,8 @@ def activity_log_append(spark: SparkSession, data_dir: str, stop_after: int = 30
     log = _log(spark, data_dir)
     run = new_run_dir(spark, "activity-append")
     target, commits = f"{run}/dataset", f"{run}/_commits"
+    nothing = log.limit(0).withColumn("arrival_date", F.lit(None).cast("date"))
+    nothing.write.parquet(target)  # an empty log leaves an empty dataset
     append_by_arrival_day(log, target, commits, stop_after=stop_after)
     append_by_arrival_day(log, target, commits)
     return read_appended(spark, target)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.timestamps import date_parts, ntz_literal
 from tablewright.operators import nested, sequences
 from tablewright.operators.columns import snake_case_columns
-from tablewright.session import new_run_dir, work_root
+from tablewright.session import new_output_dir, new_run_dir, work_root
 from tablewright.sinks import catalog, files
 from tablewright.sources.documents import parse_documents
 from tablewright.sources.tables import read_table
@@ -143,40 +143,21 @@ def latest_company_docs(spark: SparkSession, data_dir: str) -> DataFrame:
 def company_staff_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employees who joined or left a company between consecutive uploads of its document.
 
-    The feed is parsed once into a slim table (id, upload, time, employee ids) that is checkpointed to
-    the session's checkpoint folder; both the upload ordering and the staff sets read from it.
+    Each upload carries the staff list of the one before it, and the two lists are compared in place.
     """
+    staff = F.array_distinct(F.array_compact(F.coalesce(F.col("employees.empId"), F.array().cast("array<bigint>"))))
     work_root(spark)
-    slim = (
-        valid_documents(_feed(spark, data_dir))
-        .select("id", "feed_id", "received_at", F.col("employees.empId").alias("emp_ids"))
-        .checkpoint(eager=True)
-    )
+    slim = valid_documents(_feed(spark, data_dir)).select("id", "feed_id", "received_at", staff.alias("staff"))
     uploads = sequences.with_previous(
-        slim.select("id", "feed_id", "received_at"),
-        "id",
-        ["received_at", "feed_id"],
-        ["feed_id"],
-        sequences.time_bucket("received_at"),
-    ).where(F.col("prev_feed_id").isNotNull())
-    staff = (
-        slim.select("feed_id", F.explode("emp_ids").alias("employee_id"))
-        .where(F.col("employee_id").isNotNull())
-        .distinct()
-    )
-    pairs = uploads.select("id", "feed_id", "prev_feed_id")
-    previous_staff = staff.withColumnRenamed("feed_id", "prev_feed_id")
-    joined = (
-        pairs.join(staff, "feed_id")
-        .join(previous_staff, ["prev_feed_id", "employee_id"], "left_anti")
-        .select("id", "feed_id", "employee_id", F.lit("joined").alias("change"))
-    )
-    left = (
-        pairs.join(previous_staff, "prev_feed_id")
-        .join(staff, ["feed_id", "employee_id"], "left_anti")
-        .select("id", "feed_id", "employee_id", F.lit("left").alias("change"))
-    )
-    return joined.unionByName(left)
+        slim.checkpoint(eager=True), "id", ["received_at", "feed_id"], ["staff"], sequences.time_bucket("received_at")
+    ).where(F.col("prev_staff").isNotNull())
+
+    def changed(there: str, not_there: str, change: str) -> F.Column:
+        ids = F.array_except(there, not_there)
+        return F.transform(ids, lambda e: F.struct(e.alias("employee_id"), F.lit(change).alias("change")))
+
+    changes = F.concat(changed("staff", "prev_staff", "joined"), changed("prev_staff", "staff", "left"))
+    return uploads.select("id", "feed_id", F.explode(changes).alias("c")).select("id", "feed_id", "c.employee_id", "c.change")
 
 
 def load_rows(flat: DataFrame, load_date: F.Column) -> DataFrame:
@@ -195,7 +176,7 @@ def publish_load(rows: DataFrame, table: str, day: dt.date) -> int:
 
 
 def _ensure_database(spark: SparkSession) -> None:
-    catalog.ensure_database(spark, DATABASE, location=f"{new_run_dir(spark, 'employee-db')}/{DATABASE}.db")
+    catalog.ensure_database(spark, DATABASE, location=f"{new_output_dir(spark, 'employee-db')}/{DATABASE}.db")
 
 
 def company_docs_publish(spark: SparkSession, data_dir: str, load_date: dt.date = LOAD_DATE) -> DataFrame:

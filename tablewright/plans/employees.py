@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tablewright.operators import columns, joins
 from tablewright.operators.aggregates import group_average
 from tablewright.operators.ranking import rank_desc_within
-from tablewright.session import new_run_dir
+from tablewright.session import new_output_dir, new_run_dir
 from tablewright.sinks import catalog, files
 from tablewright.sources.tables import read_table
 
@@ -169,7 +169,7 @@ def employee_directory_publish(spark: SparkSession, data_dir: str, load_date: dt
     """Whole employee job: publish the directory as Parquet and headed CSV folders and register them as
     external tables ``db_1.parquet_table`` and ``db_1.csv_table`` with the written column types."""
     rows = employee_directory(_employees(spark, data_dir), _countries(spark, data_dir), load_date)
-    run = new_run_dir(spark, "employee-directory")
+    run = new_output_dir(spark, "employee-directory")
     parquet_path, csv_path = f"{run}/parquet", f"{run}/csv"
     rows.write.mode("overwrite").parquet(parquet_path)
     files.write_csv(spark.read.parquet(parquet_path), csv_path, mode="overwrite")

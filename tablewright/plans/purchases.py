@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from tablewright.operators import baskets, mining, sequences
 from tablewright.operators.aggregates import top_n
-from tablewright.operators.joins import sized_broadcast
 from tablewright.sources import schemas
 from tablewright.sources.tables import read_declared, read_table
 from tablewright.session import new_run_dir, table_path, work_root
@@ -79,7 +78,7 @@ def catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog = baskets.catalog_items(_catalog(spark, data_dir), "product_model")
     size = catalog.agg(F.count("*")).scalar()
     flagged = purchases.select("customer", "product_model").join(
-        sized_broadcast(catalog.select("product_model", F.lit(True).alias("_in_catalog"))), "product_model", "left"
+        catalog.select("product_model", F.lit(True).alias("_in_catalog")), "product_model", "left"
     )
     bought = F.count_distinct(F.when(F.col("_in_catalog"), F.col("product_model")))
     return (
@@ -177,7 +176,7 @@ def purchase_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     size = catalog.agg(F.count("*")).scalar()
     known = purchases.where(F.col("customer").isNotNull() & F.col("product_model").isNotNull())
     flagged = known.select("customer", "product_model").join(
-        sized_broadcast(catalog.select("product_model", F.lit(True).alias("_in_catalog"))), "product_model", "left"
+        catalog.select("product_model", F.lit(True).alias("_in_catalog")), "product_model", "left"
     )
     model = F.col("product_model")
     per_customer = flagged.groupBy("customer").agg(
@@ -210,11 +209,12 @@ def _customer_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.item_sets(known, "customer", "product_model", out="models")
 
 
-def approx_distinct_models_per_customer(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct models per customer (0 when all its models are NULL)."""
+def approx_distinct_models_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """HyperLogLog estimate of distinct models per customer (0 when all its models are NULL).  Sketches of
+    few values stay small, so a table of many customers needs little memory."""
     p = _purchases(spark, data_dir).where(F.col("customer").isNotNull())
     return p.groupBy("customer").agg(
-        F.approx_count_distinct("product_model", rsd).cast("double").alias("distinct_models_estimate")
+        F.hll_sketch_estimate(F.hll_sketch_agg("product_model")).cast("double").alias("distinct_models_estimate")
     )
 
 
@@ -255,15 +255,13 @@ def model_association_rules(
 
 
 def model_recommendations(spark: SparkSession, data_dir: str, k: int = RECOMMENDATIONS) -> DataFrame:
-    """For each customer, the ``k`` models they have not bought that implicit-feedback ALS, trained on
-    all purchase counts, scores highest.  Columns: customer, rank, product_model, score."""
-    counts = (
-        _purchases(spark, data_dir)
-        .where(F.col("customer").isNotNull() & F.col("product_model").isNotNull())
-        .groupBy("customer", "product_model")
-        .agg(F.count("*").cast("float").alias("strength"))
-    )
-    return mining.recommend_unseen(counts, "customer", "product_model", k)
+    """For each customer, the ``k`` models they have not bought that buyers of their models bought most.
+    Columns: customer, rank, product_model, score."""
+    bought = _purchases(spark, data_dir).where(F.col("customer").isNotNull())
+    sets = baskets.item_sets(bought, "customer", "product_model", out="models")
+    work_root(spark)
+    found = mining.recommend_unseen(sets.checkpoint(eager=True), "customer", "models", k)
+    return found.select(F.col("user").alias("customer"), "rank", F.col("other").alias("product_model"), "score")
 
 
 def purchases_parquet_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:

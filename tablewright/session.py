@@ -1,6 +1,6 @@
 """Session helpers: where jobs may write intermediate and published data.
 
-Jobs that publish files or cut lineage write below one shared root folder.  On a cluster that root
+Jobs that stage files or cut lineage write below one shared root folder.  On a cluster that root
 is the folder named by ``spark.checkpoint.dir`` (a location every executor can reach).  When the
 session names none -- a local test session, for instance -- a folder below the SQL warehouse is
 registered as the checkpoint directory and used instead.  Machine-local temporary folders are never
@@ -39,6 +39,12 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def new_output_dir(spark: SparkSession, label: str) -> str:
+    """A fresh folder for published data, below the SQL warehouse, so that clearing checkpoints leaves it alone."""
+    root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    return f"{root}/{_WORK_SUBDIR}/{label}-{uuid.uuid4().hex[:12]}"
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Path of the Parquet file or folder holding table ``name`` below ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"

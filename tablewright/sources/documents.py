@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablewright.functions.text import strip_space
 from tablewright.sources.schemas import COMPANY_DOCUMENT, COMPANY_EMPLOYEE, COMPANY_PROPERTIES
 
 _PROPERTIES_TYPE = COMPANY_PROPERTIES.simpleString()
@@ -66,9 +65,14 @@ def parse_documents(df: DataFrame, payload: str = "payload") -> DataFrame:
     Invalid payloads get ``valid = false`` and NULL fields; they are never turned into rows of NULLs
     silently -- callers split on ``valid``.
     """
-    v = F.try_parse_json(F.col(payload))
-    parsed = df.withColumn("_doc", v)
-    doc = F.col("_doc")
+    # The parser stops after the first value.  Beside a hash of the text in an array, the text is one value
+    # exactly if the array has two and the second is that hash.
+    mark = F.sha2(payload, 256)
+    pair = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(', "'), mark, F.lit('"]')))
+    # Behind a generator, a filter on what was parsed can't make Spark parse again.
+    parsed = df.select("*", F.explode(F.array(pair)).alias("_pair"))
+    doc = F.variant_get("_pair", "$[0]", "variant")
+    single = (F.try_variant_get("_pair", "$[1]", "string") == mark) & F.variant_get("_pair", "$[2]", "variant").isNull()
     props_t = _type_at(doc, "$.properties")
     props_ok = _absent_or(props_t) | (
         _is_object(props_t)
@@ -82,20 +86,15 @@ def parse_documents(df: DataFrame, payload: str = "payload") -> DataFrame:
     emps_absent = emps_v.isNull() | F.is_variant_null(emps_v)
     clean = F.schema_of_variant(emps_v).isin(*_CLEAN_EMPLOYEE_ARRAYS)
     emps_ok = emps_absent | (elements.isNotNull() & (clean | F.forall(elements, _employee_ok)))
-    # try_parse_json stops after the first value; anything but white space after the object is invalid.
-    closed = strip_space(F.col(payload)).endswith("}")
-    valid = F.coalesce(doc.isNotNull() & closed & (_type_at(doc, "$.id") == "BIGINT") & props_ok & emps_ok, F.lit(False))
-    return parsed.withColumn("valid", valid).select(
-        *df.columns,
-        "valid",
-        F.when(F.col("valid"), F.variant_get(doc, "$.id", "bigint")).alias("id"),
-        F.when(F.col("valid") & _is_object(props_t), F.variant_get(doc, "$.properties", _PROPERTIES_TYPE)).alias(
-            "properties"
-        ),
-        F.when(F.col("valid") & elements.isNotNull(), F.variant_get(doc, "$.employees", _EMPLOYEES_TYPE)).alias(
-            "employees"
-        ),
+    valid = F.coalesce(single & _is_object(F.schema_of_variant(doc)) & (_type_at(doc, "$.id") == "BIGINT") & props_ok & emps_ok, F.lit(False))
+    fields = F.struct(
+        valid.alias("valid"),
+        F.when(valid, F.variant_get(doc, "$.id", "bigint")).alias("id"),
+        F.when(valid & _is_object(props_t), F.variant_get(doc, "$.properties", _PROPERTIES_TYPE)).alias("properties"),
+        F.when(valid & elements.isNotNull(), F.variant_get(doc, "$.employees", _EMPLOYEES_TYPE)).alias("employees"),
     )
+    typed = parsed.select(*df.columns, F.explode(F.array(fields)).alias("_fields"))
+    return typed.select(*df.columns, "_fields.*")
 
 
 def read_documents(

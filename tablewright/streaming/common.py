@@ -8,9 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 
 def read_arrivals(
-    spark: SparkSession, source: str, schema: T.StructType, max_files_per_trigger: int | None = 1
+    spark: SparkSession, source: str, schema: T.StructType, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """A stream of the Parquet files arriving in ``source`` (oldest first), under a declared schema."""
+    """A stream of the Parquet files arriving in ``source`` (oldest first), under a declared schema.
+    A micro-batch takes all that has arrived unless ``max_files_per_trigger`` limits it."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

@@ -31,14 +31,15 @@ def read_company_table(spark: SparkSession, table: str):
 
 
 def start_company_feed_ingest(
-    spark: SparkSession, source: str, table: str, quarantine: str, checkpoint: str, available_now: bool = True
+    spark: SparkSession, source: str, table: str, quarantine: str, checkpoint: str, available_now: bool = True,
+    max_files: int | None = None,
 ) -> list[StreamingQuery]:
     """Parse uploads as they arrive; append one row per employee of each valid upload, stamped with the
     arrival date, to ``table`` partitioned by year/month/day; send invalid uploads to ``quarantine``.
 
     Both outputs are exactly-once file sinks, so a restart never writes an upload twice.
     """
-    parsed = parse_documents(read_arrivals(spark, source, COMPANY_FEED))
+    parsed = parse_documents(read_arrivals(spark, source, COMPANY_FEED, max_files))
     docs = parsed.where("valid").select("feed_id", "id", "properties", "employees", "received_at")
     flat = flat_employees(docs, extra=("received_at",))
     with_day = load_rows(flat, F.col("received_at").cast("date")).drop("received_at")

@@ -31,10 +31,11 @@ def _upgrades_of_customer(before: str, after: str):
         micros = rows["purchased_at"].astype("datetime64[us]").astype("int64")
         rows = rows.assign(_micros=micros).sort_values(["_micros", "purchase_id"], kind="mergesort")
         prev_model = rows["product_model"].shift(1)
-        prev_id = rows["purchase_id"].shift(1)
+        ids = rows["purchase_id"].to_numpy(dtype="int64")
+        prev_id = np.concatenate([ids[:1], ids[:-1]])  # stays a whole number
         if state.exists:
             _, last_id, last_model = state.get
-            prev_model.iloc[0], prev_id.iloc[0] = last_model, last_id
+            prev_model.iloc[0], prev_id[0] = last_model, last_id
         hit = (prev_model == before).to_numpy() & (rows["product_model"] == after).to_numpy()
         last = rows.iloc[-1]
         state.update((int(last["_micros"]), int(last["purchase_id"]), str(last["product_model"])))
@@ -42,7 +43,7 @@ def _upgrades_of_customer(before: str, after: str):
         yield pd.DataFrame(
             {
                 "customer": np.full(len(found), key[0], dtype="int64"),
-                "from_purchase_id": prev_id[hit].astype("int64").to_numpy(),
+                "from_purchase_id": prev_id[hit],
                 "to_purchase_id": found["purchase_id"].astype("int64").to_numpy(),
                 "upgraded_at": found["purchased_at"].to_numpy(),
             }
@@ -59,9 +60,10 @@ def start_model_upgrades(
     before: str = "orbit 13",
     after: str = "orbit 14",
     available_now: bool = True,
+    max_files: int | None = None,
 ) -> StreamingQuery:
     """Detect ``before`` -> ``after`` upgrades as purchases arrive; append them to a Parquet file sink."""
-    purchases = read_arrivals(spark, source, PURCHASES).where(
+    purchases = read_arrivals(spark, source, PURCHASES, max_files).where(
         F.col("customer").isNotNull() & F.col("product_model").isNotNull() & F.col("purchased_at").isNotNull()
     )
     upgrades = purchases.select("customer", "purchase_id", "product_model", "purchased_at").groupBy(

@@ -1,74 +1,54 @@
-"""Purchase-set operators on small hand-made baskets, including repeats, NULLs and off-catalog items."""
+"""Basket operators on made-up fruit boxes, including repeats, NULLs and fruit outside the catalog."""
 
 import pytest
 
 from tablewright.operators import baskets
 
-PURCHASES = [
-    (1, "iphone13"), (1, "dell i5 core"), (1, "dell i3 core"), (1, "hp i5 core"), (1, "iphone14"),
-    (2, "iphone13"), (2, "dell i5 core"),
-    (3, "iphone13"), (3, "dell i5 core"), (3, "iphone14"),
-    (4, "iphone13"), (4, "iphone13"),
-    (5, None), (5, None),
-    (6, "iphone13"), (6, None),
-    (None, "iphone13"),
-    (7, "Iphone13"), (8, " iphone13"),
-    (9, "iphone13"), (9, "iphone14"), (9, "dell i5 core"), (9, "dell i3 core"), (9, "hp i5 core"), (9, "mac"),
-    (10, "iphone13"), (10, "iphone14"), (10, "dell i5 core"), (10, "dell i3 core"), (10, "mac"),
-]
-CATALOG = [("iphone13",), ("iphone14",), ("dell i5 core",), ("dell i3 core",), ("hp i5 core",), ("iphone14",), (None,)]
+# What each customer took, by letter: a pple, b anana, c herry, d ate; "-" is NULL, "A" and " a" are other names.
+BOXES = {21: "aa", 22: "ab", 23: "bcda", 24: "abc", 25: "--", 26: "a-", 27: "dcbaz", 28: "A", 29: "b", None: "a"}
+CATALOG = "abcdb-"
 
 
-@pytest.fixture
-def purchases(spark):
-    return spark.createDataFrame(PURCHASES, "customer bigint, model string")
+def item(letter):
+    return None if letter == "-" else letter
 
 
 @pytest.fixture
-def catalog(spark):
-    return spark.createDataFrame(CATALOG, "model string")
-
-
-def keys(df, key="customer"):
-    return sorted(r[key] for r in df.collect())
+def boxes(spark):
+    rows = [(k, item(x)) for k, box in BOXES.items() for x in box] + [(30, " a")]
+    return spark.createDataFrame(rows, "customer bigint, fruit string")
 
 
-def test_bought_only(purchases):
-    assert keys(baskets.bought_only(purchases, "customer", "model", "iphone13")) == [4, 6]
-
-
-def test_bought_all_of(purchases):
-    assert keys(baskets.bought_all_of(purchases, "customer", "model", ["iphone13", "iphone14"])) == [1, 3, 9, 10]
+@pytest.fixture
+def catalog(spark):
+    return spark.createDataFrame([(item(x),) for x in CATALOG], "fruit string")
 
 
-def test_bought_entire_catalog(purchases, catalog):
-    # extra off-catalog items (9) do not hurt; a missing one (10) excludes; repeats and NULLs in the catalog count once
-    assert keys(baskets.bought_entire_catalog(purchases, catalog, "customer", "model")) == [1, 9]
+def keys(df):
+    return sorted(r.customer for r in df.collect())
 
 
-def test_empty_catalog_gives_no_rows(purchases, spark):
-    empty = spark.createDataFrame([], "model string")
-    assert baskets.bought_entire_catalog(purchases, empty, "customer", "model").count() == 0
+def test_bought_only(boxes):
+    assert keys(baskets.bought_only(boxes, "customer", "fruit", "a")) == [21, 26]
 
 
-def test_adding_off_catalog_purchase_never_changes_division(purchases, catalog, spark):
-    extra = purchases.union(spark.createDataFrame([(1, "zzz"), (2, "zzz")], purchases.schema))
-    assert keys(baskets.bought_entire_catalog(extra, catalog, "customer", "model")) == [1, 9]
+def test_bought_all_of(boxes):
+    assert keys(baskets.bought_all_of(boxes, "customer", "fruit", ["a", "b"])) == [22, 23, 24, 27]
 
 
-def test_item_sets_and_counts(purchases):
-    sets = {r.customer: r.items for r in baskets.item_sets(purchases, "customer", "model").collect()}
-    assert sets[4] == ["iphone13"]
-    assert sets[5] == []
-    assert sets[3] == ["dell i5 core", "iphone13", "iphone14"]
-    assert None not in sets
-    counts = {r.customer: r.distinct_items for r in baskets.distinct_item_counts(purchases, "customer", "model").collect()}
-    assert counts == {k: len(v) for k, v in sets.items()}
+def test_bought_entire_catalog(boxes, catalog, spark):
+    # More than the catalog is fine, one item less is not; the catalog's repeat and NULL don't count.
+    assert keys(baskets.bought_entire_catalog(boxes, catalog, "customer", "fruit")) == [23, 27]
+    more = boxes.union(spark.createDataFrame([(23, "zz"), (24, "zz")], boxes.schema))
+    assert keys(baskets.bought_entire_catalog(more, catalog, "customer", "fruit")) == [23, 27]
+    assert baskets.bought_entire_catalog(boxes, catalog.limit(0), "customer", "fruit").count() == 0
 
 
-def test_item_set_probes(purchases):
-    sets = baskets.item_sets(purchases, "customer", "model")
-    probes = {r.customer: (r.first_item, r.has_item, r.set_size) for r in baskets.item_set_probes(sets, "items", "iphone13").collect()}
-    assert probes[5] == (None, False, 0)
-    assert probes[7] == ("Iphone13", False, 1)
-    assert probes[1] == ("dell i3 core", True, 5)
+def test_item_sets_counts_and_probes(boxes):
+    sets = baskets.item_sets(boxes, "customer", "fruit")
+    got = {r.customer: r.items for r in sets.collect()}
+    assert got == {k: sorted(set(b) - {"-"}) for k, b in BOXES.items() if k} | {30: [" a"]}
+    counts = {r.customer: r.distinct_items for r in baskets.distinct_item_counts(boxes, "customer", "fruit").collect()}
+    assert counts == {k: len(v) for k, v in got.items()}
+    probes = {r.customer: (r.first_item, r.has_item, r.set_size) for r in baskets.item_set_probes(sets, "items", "a").collect()}
+    assert probes[25] == (None, False, 0) and probes[28] == ("A", False, 1) and probes[27] == ("a", True, 5)

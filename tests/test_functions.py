@@ -103,3 +103,8 @@ def test_strip_space_and_blank(spark):
     df = spark.createDataFrame([(" a ",), ("\t\n",), ("",), (None,), ("b",)], "s string")
     got = df.select(strip_space("s").alias("t"), is_blank("s").alias("b")).collect()
     assert [(r.t, r.b) for r in got] == [("a", False), ("", True), ("", True), (None, True), ("b", False)]
+
+
+def test_card_number_with_a_final_line_break_is_not_well_formed(spark):
+    df = spark.createDataFrame([("9" * 16,), ("9" * 16 + "\n",)], "digits string")  # made-up numbers
+    assert [r[0] for r in df.select(is_well_formed(F.col("digits"))).collect()] == [True, False]

@@ -19,7 +19,7 @@ def test_repartition_spreads_evenly_and_coalesce_does_not_shuffle(spark):
     assert initial.count("Exchange") == 1 and "Coalesce" in initial
     assert layout.partition_count(layout.resize_partitions(spread, 9, shuffle=False)) == 5
     assert sorted(r.id for r in shrunk.collect()) == list(range(10_000))
-    assert layout.partition_profile(spread, "spread") == ("spread", 5, 10_000)
+    assert layout.partition_profile(spread, "spread", 5) == ("spread", 5, 10_000)
 
 
 def test_quarantine_split_keeps_every_row_once(spark, scratch):

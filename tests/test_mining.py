@@ -29,8 +29,7 @@ def _support(rows, itemset):
     return sum(1 for _, s in rows if set(itemset) <= set(s))
 
 
-def test_pair_counts_match_brute_force(sets, monkeypatch):
-    monkeypatch.setattr(mining, "_CHUNK_CELLS", 16)  # force many small chunks per batch
+def test_pair_counts_match_brute_force(sets):
     got = {(r.item_a, r.item_b): r.sets for r in mining.pair_counts(sets, "items").collect()}
     want = {}
     for _, s in _sets():
@@ -79,26 +78,23 @@ def test_association_rules_match_brute_force(sets):
         assert math.isclose(got[key][1], conf) and math.isclose(got[key][2], lift)
 
 
-@pytest.mark.parametrize("max_scored", [mining.MAX_SCORED_ITEMS, 1], ids=["scored-in-expression", "blocked-fallback"])
-def test_recommendations_skip_seen_items_and_beat_random_on_held_out(spark, monkeypatch, max_scored):
-    monkeypatch.setattr(mining, "MAX_SCORED_ITEMS", max_scored)
+def test_recommendations_skip_seen_items_and_beat_random_on_held_out(spark):
     rng = random.Random(1)
-    groups = [["g0", "g1", "g2", "g3", "g4", "g5", "g6", "g7"], ["h0", "h1", "h2", "h3", "h4", "h5", "h6", "h7"]]
-    catalog = groups[0] + groups[1]
-    train, held_out = [], {}
+    groups = [[f"g{k}" for k in range(8)], [f"h{k}" for k in range(8)]]
+    train, held_out = {}, {}
     for user in range(120):
         liked = rng.sample(groups[user % 2], 5)
-        held_out[user] = liked[-1]
-        train += [(user, m, float(rng.randint(1, 3))) for m in liked[:-1]]
-    df = spark.createDataFrame(train, "customer bigint, product_model string, strength float")
-    recs = mining.recommend_unseen(df, "customer", "product_model", 5)
-    rows = recs.collect()
-    seen = {(u, m) for u, m, _ in train}
-    assert not any((r.customer, r.product_model) in seen for r in rows)
-    per_user = {}
-    for r in rows:
-        per_user.setdefault(r.customer, []).append((r.rank, r.product_model))
-    assert all(sorted(x[0] for x in v) == [1, 2, 3, 4, 5] for v in per_user.values())
-    hits = sum(1 for u, m in held_out.items() if m in {p for _, p in per_user.get(u, [])})
-    random_rate = 5 / (len(catalog) - 4)
-    assert hits / len(held_out) > 1.5 * random_rate
+        held_out[user], train[user] = liked[-1], sorted(liked[:-1])
+    rows = [*train.items(), (500, [])]
+    results = []
+    for partitions in (1, 7):
+        df = spark.createDataFrame(rows, "customer bigint, models array<string>").repartition(partitions)
+        results.append({(r.user, r.rank): r.other for r in mining.recommend_unseen(df, "customer", "models", 5).collect()})
+    assert results[0] == results[1]  # however the input is partitioned
+    assert not any(item in train.get(user, []) for (user, _), item in results[0].items())
+    assert all((user, rank) in results[0] for user in [*train, 500] for rank in range(1, 5))
+    counts = {m: sum(m in s for s in train.values()) for m in groups[0] + groups[1]}
+    assert results[0][500, 1] == min(counts, key=lambda m: (-counts[m], m))  # without models: the most popular
+    hits = sum(item == held_out.get(user) for (user, _), item in results[0].items())
+    assert hits / len(held_out) > 1.5 * 5 / 12
+    assert mining.recommend_unseen(df.limit(0), "customer", "models", 5).count() == 0

@@ -33,11 +33,12 @@ def test_daily_counts_dedupe_across_batches_and_resume(spark, scratch):
     _arrive(spark, [
         _activity(2, 7, "2025-01-10 08:30:00", T0 + dt.timedelta(minutes=1)),
         _activity(5, 7, "2025-01-02", T0 + dt.timedelta(hours=3)),
+        _activity(7, 8, "2025-01-11", T0 - dt.timedelta(hours=9)),  # delivered long after later rows
     ], ACTIVITY_LOG, src)
     _arrive(spark, [_activity(6, 8, "2025-01-11T10:00:00", T0 + dt.timedelta(days=1))], ACTIVITY_LOG, src)
     run_until_caught_up(activity.start_daily_action_counts(spark, src, out, ckpt))
     got = {(r.user_id, r.event_date): r.actions for r in activity.read_daily_action_counts(spark, out).collect()}
-    assert got == {(7, dt.date(2025, 1, 10)): 2, (7, dt.date(2025, 1, 2)): 1, (8, dt.date(2025, 1, 11)): 1}
+    assert got == {(7, dt.date(2025, 1, 10)): 2, (7, dt.date(2025, 1, 2)): 1, (8, dt.date(2025, 1, 11)): 2}
 
 
 def test_activity_validation_splits_rows(spark, scratch):
@@ -60,14 +61,14 @@ def test_hourly_windows_finalise_once_and_drop_rows_after_that(spark, scratch):
     src, out, ckpt = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt"
     batches = [
         [_activity(1, 7, "2025-01-10 08:10:00", T0), _activity(2, 7, "2025-01-10 08:20:00", T0)],
-        [_activity(3, 7, "2025-01-10 12:00:00", T0)],  # watermark reaches 10:00
+        [_activity(3, 7, "2025-01-10 12:00:00", T0), _activity(9, 7, "2031-01-01", T0)],  # watermark reaches 10:00
         [_activity(4, 7, "2025-01-10 08:50:00", T0), _activity(5, 7, "2025-01-10 15:00:00", T0)],  # 08:00 hour closes
         [_activity(8, 7, "2025-01-10 08:55:00", T0)],  # arrives after its hour was finalised: dropped
         [_activity(6, 7, "2025-01-10 18:00:00", T0)],
     ]
     for rows in batches:
         _arrive(spark, rows, ACTIVITY_LOG, src)
-    run_until_caught_up(activity.start_windowed_counts(spark, src, out, ckpt))
+    run_until_caught_up(activity.start_windowed_counts(spark, src, out, ckpt, max_files=1))
     got = sorted((r.window_start.hour, r.actions) for r in spark.read.parquet(out).collect())
     assert got == [(8, 3), (12, 1), (15, 1)]  # each hour once; 18:00 is still open
 
@@ -98,10 +99,11 @@ def test_upgrades_found_across_batches(spark, scratch):
         (6, 101, "lumen s5", T0 + 2 * h, 1, 10), (7, 101, "orbit 14", T0 + 3 * h, 1, 10),  # not adjacent
         (8, None, "orbit 14", T0 + 3 * h, 1, 10),
         (9, 102, "orbit 14", T0 + 4 * h, 1, 10),
+        (2**60 + 1, 103, "orbit 13", T0, 1, 10), (2**60 + 3, 103, "orbit 14", T0 + h, 1, 10),
     ], PURCHASES, src)
     run_until_caught_up(purchases.start_model_upgrades(spark, src, out, ckpt))
     got = sorted((r.customer, r.from_purchase_id, r.to_purchase_id) for r in spark.read.parquet(out).collect())
-    assert got == [(100, 1, 5), (102, 4, 9)]
+    assert got == [(100, 1, 5), (102, 4, 9), (103, 2**60 + 1, 2**60 + 3)]
 
 
 def test_company_ingest_partitions_and_quarantine(spark, scratch):
