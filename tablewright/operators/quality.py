@@ -39,3 +39,22 @@ def write_split(df: DataFrame, reason_col: str, path: str, mode: str = "overwrit
         .partitionBy("outcome")
         .parquet(path)
     )
+
+
+def column_profiles(df: DataFrame, table_name: str, rsd: float = 0.01) -> DataFrame:
+    """One row per column: rows, NULLs and estimated distinct values (relative standard error ``rsd``).
+
+    One pass over the table; every task sends one row of counts and sketches.
+    """
+    counts = [
+        F.struct(
+            F.lit(c).alias("column_name"),
+            (F.count("*") - F.count(df[c])).alias("nulls"),
+            F.approx_count_distinct(df[c], rsd).cast("double").alias("distinct_values"),
+        )
+        for c in df.columns
+    ]
+    profile = df.agg(F.count("*").alias("rows"), F.array(*counts).alias("_columns"))
+    return profile.select(F.lit(table_name).alias("table_name"), "rows", F.inline("_columns")).select(
+        "table_name", "column_name", "rows", "nulls", "distinct_values"
+    )

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablewright.functions.text import is_blank
+from tablewright.functions.text import is_blank, strip_space
 from tablewright.functions.timestamps import date_parts, event_time, micros_between, ntz_literal
 from tablewright.operators import columns, dates, quality, sequences
 from tablewright.operators.aggregates import top_n
@@ -320,3 +320,46 @@ def late_arrival_share_by_day(spark: SparkSession, data_dir: str, late_after: in
         F.count_distinct("log_id").alias("actions"), F.count_distinct(late_id).alias("late_actions")
     )
     return per_day.withColumn("late_share", F.col("late_actions") / F.col("actions"))
+
+
+def daily_purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per event date: distinct users, and how many of them viewed, then clicked, then purchased, in that order.
+
+    A click counts after the user's first view of the day, and a purchase counts if such a click lies before
+    the day's last purchase.  First and last moments combine before the shuffle, so no user's actions are
+    ever sorted in one task, and copies of an action change nothing.
+    """
+    log = _log(spark, data_dir).where(F.col("user_id").isNotNull())
+    # Behind a generator, the filters can't make Spark parse the time stamp again.
+    timed = log.select("*", F.explode(F.array(event_time("time_stamp"))).alias("event_time"))
+    actions = timed.where(F.col("event_time").isNotNull()).select(
+        F.col("event_time").cast("date").alias("event_date"),
+        "user_id",
+        F.lower(strip_space("user_activity")).alias("activity"),
+        F.struct("event_time", "log_id").alias("moment"),
+    )
+
+    def moment_of(activity: str):
+        return F.when(F.col("activity") == activity, F.col("moment"))
+
+    day = ["event_date", "user_id"]
+    user_days = actions.groupBy(*day).agg(
+        F.min(moment_of("view")).alias("first_view"),
+        F.max(moment_of("click")).alias("last_click"),
+        F.max(moment_of("purchase")).alias("last_purchase"),
+    )
+    clicks = actions.where("activity = 'click'").select(*day, "moment")
+    purchased = (
+        clicks.join(user_days.where("first_view < last_purchase"), day)
+        .where("first_view < moment AND moment < last_purchase")
+        .select(*day)
+        .distinct()
+        .groupBy("event_date")
+        .agg(F.count("*").alias("purchased"))
+    )
+    steps = user_days.groupBy("event_date").agg(
+        F.count("*").alias("users"),
+        F.count("first_view").alias("viewed"),
+        F.count_if(F.col("first_view") < F.col("last_click")).alias("clicked"),
+    )
+    return steps.join(purchased, "event_date", "left").fillna(0, ["purchased"])

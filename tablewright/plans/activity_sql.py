@@ -145,3 +145,23 @@ d AS (
   FROM timed GROUP BY 1)
 SELECT arrival_date, actions, late_actions, late_actions / actions AS late_share FROM d
 """
+
+DAILY_PURCHASE_FUNNEL = rf"""
+WITH {VALID_ACTIONS},
+a AS (
+  SELECT event_date, user_id, row(event_time, log_id) AS moment,
+         lower(regexp_replace(user_activity, '^\s+|\s+$', '', 'g')) AS activity
+  FROM valid),
+v AS (SELECT event_date, user_id, min(moment) AS moment FROM a WHERE activity = 'view' GROUP BY ALL),
+c AS (
+  SELECT event_date, user_id, min(a.moment) AS moment FROM a JOIN v USING (event_date, user_id)
+  WHERE activity = 'click' AND a.moment > v.moment GROUP BY ALL),
+p AS (
+  SELECT DISTINCT event_date, user_id FROM a JOIN c USING (event_date, user_id)
+  WHERE activity = 'purchase' AND a.moment > c.moment)
+SELECT event_date, count(DISTINCT user_id) AS users,
+       (SELECT count(*) FROM v WHERE v.event_date = a.event_date) AS viewed,
+       (SELECT count(*) FROM c WHERE c.event_date = a.event_date) AS clicked,
+       (SELECT count(*) FROM p WHERE p.event_date = a.event_date) AS purchased
+FROM a GROUP BY event_date
+"""

@@ -10,13 +10,15 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablewright.functions.timestamps import date_parts, ntz_literal
 from tablewright.operators import nested, sequences
 from tablewright.operators.columns import snake_case_columns
 from tablewright.session import new_output_dir, new_run_dir, work_root
 from tablewright.sinks import catalog, files
-from tablewright.sources.documents import parse_documents
+from tablewright.sources import schemas
+from tablewright.sources.documents import parse_documents, read_documents
 from tablewright.sources.tables import read_table
 
 COMPANY_ID = 999000001
@@ -222,3 +224,13 @@ def company_docs_replace_day(spark: SparkSession, data_dir: str, rerun: dt.date
     for day in [*days, rerun]:
         daily_load(flat, DAILY_TABLE, day)
     return spark.table(catalog.quote(DAILY_TABLE))
+
+
+def load_document_files(spark: SparkSession, path: str) -> DataFrame:
+    """Company documents from JSON files in one folder for each ``upload_date``.
+
+    Documents may span lines; a file holds one document or an array of them.
+    """
+    schema = T.StructType([*schemas.COMPANY_DOCUMENT.fields, T.StructField("upload_date", T.DateType())])
+    docs = read_documents(spark, path, schema, multiline=True)
+    return docs.select("upload_date", "id", "properties", "employees")

@@ -24,6 +24,9 @@ BONUS_FACTOR = 2
 LOAD_DATE = dt.date(2025, 3, 31)
 # Column order of the employee directory (other columns follow).
 DIRECTORY_ORDER = ["employee_id", "employee_name", "salary", "state", "age", "department"]
+# What other teams may not see, and the names under which they look codes up.
+PAY_COLUMNS = ["salary", "age"]
+CODE_NAMES = {"department": "dept_id", "state": "country_code"}
 DIRECTORY_DATABASE = "db_1"
 PARQUET_TABLE = "db_1.parquet_table"
 CSV_TABLE = "db_1.csv_table"
@@ -188,3 +191,8 @@ def department_headcount_by_country(spark: SparkSession, data_dir: str) -> DataF
     with_dept = joins.join_on(staff, depts, "department", "dept_id", "inner")
     with_country = joins.join_on(with_dept, _countries(spark, data_dir), "state", "country_code", "inner")
     return with_country.groupBy("dept_name", "country_name").agg(F.count_distinct("employee_id").alias("employees"))
+
+
+def employee_list_without_pay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employee list for other teams: salary and age dropped, code columns named as in the lookup tables."""
+    return columns.drop_and_rename(_employees(spark, data_dir), PAY_COLUMNS, CODE_NAMES)

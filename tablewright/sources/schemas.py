@@ -54,6 +54,9 @@ EMPLOYEES = _schema(
     ("age", T.IntegerType()),
 )
 
+# The next export of the same staff also says when it was taken.
+EMPLOYEES_LATER = T.StructType([*EMPLOYEES.fields, T.StructField("export_date", T.DateType(), True)])
+
 DEPARTMENTS = _schema(("dept_id", T.StringType()), ("dept_name", T.StringType()))
 
 COUNTRIES = _schema(("country_code", T.StringType()), ("country_name", T.StringType()))
@@ -78,6 +81,7 @@ BY_NAME = {
     "card_accounts": CARD_ACCOUNTS,
     "company_feed": COMPANY_FEED,
     "employees": EMPLOYEES,
+    "employees_later": EMPLOYEES_LATER,
     "departments": DEPARTMENTS,
     "countries": COUNTRIES,
 }
