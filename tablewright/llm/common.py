@@ -1,4 +1,4 @@
-"""Helpers the corpus operators share: intermediate tables, word rules, state kept by Python workers."""
+"""Helpers the corpus operators share: word rules, blocks of large groups, state kept by Python workers."""
 
 from __future__ import annotations
 
@@ -6,10 +6,9 @@ import sys
 import types
 from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.session import new_run_dir
 from tablewright.shipping import ship_by_value
 
 ship_by_value(__name__)
@@ -19,16 +18,6 @@ WORD = r"[^\x20\x09-\x0D]+"
 ASCII_SPACE = " \t\n\x0b\x0c\r"
 
 
-def materialize(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` once below the session's shared folder and read it back.
-
-    Later steps then read the stored rows instead of repeating the work, also after an executor is lost.
-    """
-    path = new_run_dir(spark, label)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def word_count(text: Column) -> Column:
     """Number of words in ``text``; 0 for NULL."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")

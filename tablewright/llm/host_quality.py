@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm.common import ASCII_SPACE, WORD, materialize
+from tablewright.llm.common import ASCII_SPACE, WORD
+from tablewright.sinks.files import materialize
 
 SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50

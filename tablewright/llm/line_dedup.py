@@ -15,8 +15,9 @@ from itertools import groupby
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm.common import ASCII_SPACE, materialize, text_key
+from tablewright.llm.common import ASCII_SPACE, text_key
 from tablewright.shipping import ship_by_value
+from tablewright.sinks.files import materialize
 
 ship_by_value(__name__)
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablewright.llm.common import materialize, word_count
+from tablewright.llm.common import word_count
+from tablewright.sinks.files import materialize
 
 # Source weights repeat in this order over the sources sorted by name.
 WEIGHTS = (5, 2, 1)

@@ -14,9 +14,10 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm.common import in_blocks, materialize, whole_groups, worker_store
-from tablewright.llm.components import connected_components
+from tablewright.llm.common import in_blocks, whole_groups, worker_store
+from tablewright.operators.components import connected_components
 from tablewright.shipping import ship_by_value
+from tablewright.sinks.files import materialize
 
 ship_by_value(__name__)
 
