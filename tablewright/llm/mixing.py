@@ -15,7 +15,7 @@ MAX_REPEATS = 2
 # Quotas are whole blocks of this many words; small, so that small sources also come near their target.
 BLOCK_WORDS = 16
 # A source is dealt over shards of about this size, each ordered on its own.
-SHARD_WORDS = 4_000_000
+SHARD_WORDS = 250_000
 SEED = 20
 
 
