@@ -49,13 +49,15 @@ _ENDS = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
     "th": {"td", "th"}, "option": {"option"},
 }
-_NEVER_TEXT = frozenset("head nav footer aside form button select dialog menu svg canvas object audio video map".split())
+_NEVER_TEXT = frozenset("head nav footer aside button select dialog menu svg canvas object audio video map".split())
 _SIDE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|newsletter|subscribe"
     r"|sidebar|side|widget|nav|navbar|navigation|menu|breadcrumbs?|header|masthead|footer|copyright|comments?|replies"
     r"|respond|disqus|related|recommended|share|sharing|social|pagination|pager|login|search)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+# What readers write can be longer than the article.
+_READERS_NAMES = re.compile(r"(?:^|[\s_-])(?:comments?|replies|respond|disqus)(?:$|[\s_-])", re.IGNORECASE)
 _NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 
 
@@ -70,17 +72,61 @@ class Token:
     labelled: bool  # in what the page marks as its article
 
 
+@dataclass(slots=True)
+class Mark:
+    """An element that looks like a menu, advert or the like; the first one stands for the whole page."""
+
+    outer: int  # the mark around it
+    firm: bool  # whatever it holds
+    readers: bool = False  # named like readers' comments
+    headline: bool = False
+    # Words that aren't links: outside and inside of what the page marks as its article.
+    plain: int = 0
+    labelled: int = 0
+
+
+def _at_side(marks: list[Mark]) -> list[bool]:
+    """Whether what stands in each mark is at the side.
+
+    Forms and elements with telling names can also be wrapped around the whole page, so they don't count if
+    they hold at least half the words of the article, or of the page if it marks no article.
+    """
+    for mark in reversed(marks[1:]):
+        outer = marks[mark.outer]
+        outer.headline |= mark.headline
+        mark.firm |= mark.readers and not mark.headline
+        if not mark.firm:
+            outer.plain += mark.plain
+            outer.labelled += mark.labelled
+    words = [m.labelled if marks[0].labelled else m.plain for m in marks]
+    side = [False]
+    for mark, n in zip(marks[1:], words[1:], strict=True):
+        side.append(side[mark.outer] or mark.firm or n == 0 or 2 * n < words[0])
+    return side
+
+
 def read_page(page: str) -> list[Token]:
     """Tags and text of a page in order.  Comments, scripts and styles are left out."""
     found: list[Token] = []
-    # Open elements: name, whether they are at the side, whether they are in the article.
-    stack: list[tuple[str, bool, bool]] = [("", False, False)]
+    marks, marks_of = [Mark(0, False)], []  # the latter for each token
+    # Open elements: name, innermost mark, whether they are in the article.
+    stack: list[tuple[str, int, bool]] = [("", 0, False)]
     block, at = 0, 0
 
+    def add(kind: str, text: str | None, mark: int) -> None:
+        found.append(Token(kind, text, block, False, stack[-1][2]))
+        marks_of.append(mark)
+
     def add_text(until: int) -> None:
         if until > at and (text := page[at:until]):
             name = next((n for n, _, _ in reversed(stack) if n not in _INLINE), "")
-            found.append(Token(f"word in {name}", text, block, *stack[-1][1:]))
+            _, mark, labelled = stack[-1]
+            add(f"word in {name}", text, mark)
+            if not any(n == "a" for n, _, _ in stack):
+                if labelled:
+                    marks[mark].labelled += len(text.split())
+                else:
+                    marks[mark].plain += len(text.split())
 
     def close(names: set[str]) -> None:
         """End the innermost open element of these names with all in it, unless a table or list holds it."""
@@ -98,12 +144,13 @@ def read_page(page: str) -> list[Token]:
         if not name:
             continue
         if name == "br":
-            found.append(Token("br", " ", block, *stack[-1][1:]))
+            add("br", " ", stack[-1][1])
             continue
         if name not in _INLINE:
             block += 1
         if match["end"]:
             depth = next((k for k in range(len(stack) - 1, 0, -1) if stack[k][0] == name), 0)
+            mark = stack[depth or -1][1]
             if depth:
                 del stack[depth:]
         else:
@@ -111,16 +158,25 @@ def read_page(page: str) -> list[Token]:
                 close(_ENDS[name])
             elif name not in _INLINE and name not in _VOID:
                 close({"p"})
-            _, side, labelled = stack[-1]
+            _, mark, labelled = stack[-1]
             labelled = labelled or name in ("article", "main")
-            side = side or name in _NEVER_TEXT or (name == "header" and not labelled)
-            if not side and name not in ("html", "body", "article", "main"):
-                side = any(_SIDE_NAMES.search(a or b or c) for a, b, c in _NAMES.findall(match["attributes"]))
+            marks[mark].headline |= name == "h1"
+            if name in _NEVER_TEXT or (name == "header" and not labelled):
+                marks.append(Mark(mark, True))
+                mark = len(marks) - 1
+            elif not marks[mark].firm and name not in ("html", "body", "article", "main"):
+                names = [a or b or c for a, b, c in _NAMES.findall(match["attributes"])]
+                if name == "form" or any(map(_SIDE_NAMES.search, names)):
+                    marks.append(Mark(mark, False, any(map(_READERS_NAMES.search, names))))
+                    mark = len(marks) - 1
             if name not in _VOID:
-                stack.append((name, side, labelled))
+                stack.append((name, mark, labelled))
         if name not in _INLINE:
-            found.append(Token(f"<{name}>", None, block, *stack[-1][1:]))
+            add(f"<{name}>", None, mark)
     add_text(len(page))
+    side = _at_side(marks)
+    for token, mark in zip(found, marks_of, strict=True):
+        token.side = side[mark]
     return found
 
 

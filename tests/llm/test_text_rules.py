@@ -132,6 +132,15 @@ def test_page_text_is_the_article(spark):
     assert extract_text(spark, pages.limit(0)).count() == 0
 
 
+def test_wrapped_page_keeps_its_article():
+    want = main_text(PAGE, {})
+    for name, attributes in (("form", "id='page'"), ("div", "class='site no-sidebar'"), ("div", 'class="has-sidebar"')):
+        wrapped = PAGE.replace("<body>", f"<body><{name} {attributes}>") + f"</{name}></body></html>"
+        assert main_text(wrapped, {}) == want
+        # Without the article's own mark, the header with the headline is taken for the site's.
+        assert main_text(wrapped.replace("article>", "div>"), {}) == want.split("\n", 1)[1]
+
+
 def test_audit_finds_exactly_the_damage(spark):
     rows = [(f"a{k % 7}" if k % 11 else None, k * 300_000, b"record %d" % k) for k in range(400)]
     records = spark.createDataFrame([(*r, 1) for r in rows], "archive string, offset bigint, record binary, hash int")
