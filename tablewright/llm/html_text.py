@@ -44,14 +44,16 @@ _INLINE = frozenset(
     "strike strong sub sup time tt u var wbr".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_HEADINGS = {f"h{level}": level for level in range(1, 7)}
 # An opening tag ends an open element of these kinds first.
 _ENDS = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
     "th": {"td", "th"}, "option": {"option"},
 }
 _NEVER_TEXT = frozenset("head nav footer aside button select dialog menu svg canvas object audio video map".split())
+# "has-sidebar" or "no-sidebar" name what an element has, not what it is.
 _SIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|newsletter|subscribe"
+    r"(?:^|[\s_-])(?<!\bno[_-])(?<!\bhas[_-])(?<!\bwith[_-])(?<!\bwithout[_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|newsletter|subscribe"
     r"|sidebar|side|widget|nav|navbar|navigation|menu|breadcrumbs?|header|masthead|footer|copyright|comments?|replies"
     r"|respond|disqus|related|recommended|share|sharing|social|pagination|pager|login|search)(?:$|[\s_-])",
     re.IGNORECASE,
@@ -77,38 +79,50 @@ class Mark:
     """An element that looks like a menu, advert or the like; the first one stands for the whole page."""
 
     outer: int  # the mark around it
-    firm: bool  # whatever it holds
+    firm: bool = False  # whatever it holds
     readers: bool = False  # named like readers' comments
-    headline: bool = False
-    # Words that aren't links: outside and inside of what the page marks as its article.
-    plain: int = 0
-    labelled: int = 0
+    in_article: bool = False
+    # What stands in it, but in no mark inside it: level of the highest heading, words that are neither links nor headings.
+    heading: int = 9
+    text: int = 0
+    # What stands anywhere in it: an article, the highest heading, words that aren't links, those of the article.
+    article: bool = False
+    highest: int = 9
+    words: int = 0
+    article_words: int = 0
 
 
 def _at_side(marks: list[Mark]) -> list[bool]:
     """Whether what stands in each mark is at the side.
 
-    Forms and elements with telling names can also be wrapped around the whole page, so they don't count if
-    they hold at least half the words of the article, or of the page if it marks no article.
+    Forms and elements with telling names can also be wrapped around the article.  They are if they hold at
+    least half of its words (of the page's, if it marks no article) and either the article's own element, or
+    a higher heading than stands around them, or all text but headings.  A long notice holds none of these.
     """
     for mark in reversed(marks[1:]):
         outer = marks[mark.outer]
-        outer.headline |= mark.headline
-        mark.firm |= mark.readers and not mark.headline
+        mark.highest = min(mark.highest, mark.heading)
+        outer.highest = min(outer.highest, mark.highest)
+        mark.firm |= mark.readers and mark.highest > 1
         if not mark.firm:
-            outer.plain += mark.plain
-            outer.labelled += mark.labelled
-    words = [m.labelled if marks[0].labelled else m.plain for m in marks]
+            outer.article |= mark.article
+            outer.words += mark.words
+            outer.article_words += mark.article_words
+    page = marks[0]
+    no_headings = min(page.highest, page.heading) == 9
     side = [False]
-    for mark, n in zip(marks[1:], words[1:], strict=True):
-        side.append(side[mark.outer] or mark.firm or n == 0 or 2 * n < words[0])
+    for mark in marks[1:]:
+        outer = marks[mark.outer]
+        n, total = (mark.article_words, page.article_words) if page.article_words else (mark.words, page.words)
+        wrapped = mark.article or mark.highest < outer.heading or not outer.text or (no_headings and not mark.in_article)
+        side.append(side[mark.outer] or mark.firm or not (n and 2 * n >= total and wrapped))
     return side
 
 
 def read_page(page: str) -> list[Token]:
     """Tags and text of a page in order.  Comments, scripts and styles are left out."""
     found: list[Token] = []
-    marks, marks_of = [Mark(0, False)], []  # the latter for each token
+    marks, marks_of = [Mark(0)], []  # the latter for each token
     # Open elements: name, innermost mark, whether they are in the article.
     stack: list[tuple[str, int, bool]] = [("", 0, False)]
     block, at = 0, 0
@@ -123,10 +137,10 @@ def read_page(page: str) -> list[Token]:
             _, mark, labelled = stack[-1]
             add(f"word in {name}", text, mark)
             if not any(n == "a" for n, _, _ in stack):
-                if labelled:
-                    marks[mark].labelled += len(text.split())
-                else:
-                    marks[mark].plain += len(text.split())
+                n_words = len(text.split())
+                marks[mark].words += n_words
+                marks[mark].article_words += n_words * labelled
+                marks[mark].text += n_words * (name not in _HEADINGS)
 
     def close(names: set[str]) -> None:
         """End the innermost open element of these names with all in it, unless a table or list holds it."""
@@ -160,14 +174,16 @@ def read_page(page: str) -> list[Token]:
                 close({"p"})
             _, mark, labelled = stack[-1]
             labelled = labelled or name in ("article", "main")
-            marks[mark].headline |= name == "h1"
+            marks[mark].article |= name in ("article", "main")
+            marks[mark].heading = min(marks[mark].heading, _HEADINGS.get(name, 9))
             if name in _NEVER_TEXT or (name == "header" and not labelled):
-                marks.append(Mark(mark, True))
+                marks.append(Mark(mark, firm=True))
                 mark = len(marks) - 1
             elif not marks[mark].firm and name not in ("html", "body", "article", "main"):
                 names = [a or b or c for a, b, c in _NAMES.findall(match["attributes"])]
                 if name == "form" or any(map(_SIDE_NAMES.search, names)):
-                    marks.append(Mark(mark, False, any(map(_READERS_NAMES.search, names))))
+                    readers = any(map(_READERS_NAMES.search, names))
+                    marks.append(Mark(mark, readers=readers, in_article=labelled))
                     mark = len(marks) - 1
             if name not in _VOID:
                 stack.append((name, mark, labelled))
@@ -195,7 +211,7 @@ def best_run(scores: list[float]) -> tuple[int, int]:
 def main_text(page: str | None, weights: dict[str, float]) -> str:
     """The text of the best run, a line for each block; empty for a page without any."""
     tokens = read_page(page or "")
-    start, end = best_run([_score(t, weights) for t in tokens])
+    start, end = best_run(_scores(tokens, weights))
     blocks: dict[int, list[str]] = {}
     for token in tokens[start:end]:
         if token.text is not None and not token.side:
@@ -204,6 +220,24 @@ def main_text(page: str | None, weights: dict[str, float]) -> str:
     return "\n".join(line for line in lines if line)
 
 
+def _scores(tokens: list[Token], weights: dict[str, float]) -> list[float]:
+    """A score for each token.
+
+    What stands at the side isn't in the text anyway, so inside the article such a block costs no more than
+    a tag, however long it is, and doesn't end the run.  If the page marks no article, that holds everywhere.
+    """
+    scores = [_score(t, weights) for t in tokens]
+    marked = any(t.labelled for t in tokens)
+    cost = 0.0
+    for k, token in enumerate(tokens):
+        if not token.side:
+            cost = 0.0
+        elif token.labelled or not marked:
+            scores[k] = max(min(scores[k], 0.0), -LEAST_TAG_COST - cost)
+            cost += scores[k]
+    return scores
+
+
 def _score(token: Token, weights: dict[str, float]) -> float:
     if token.text is None:
         return weights.get(token.kind, UNKNOWN_TAG)

@@ -134,13 +134,21 @@ def test_page_text_is_the_article(spark):
 
 def test_wrapped_page_keeps_its_article():
     want = main_text(PAGE, {})
-    for name, attributes in (("form", "id='page'"), ("div", "class='site no-sidebar'"), ("div", 'class="has-sidebar"')):
-        wrapped = PAGE.replace("<body>", f"<body><{name} {attributes}>") + f"</{name}></body></html>"
+    for opening in ("form id='page'", "div class='site no-sidebar'", 'div class="has-sidebar"', "div class='share page'"):
+        wrapped = PAGE.replace("<body>", f"<body><{opening}>") + f"</{opening.split()[0]}></body></html>"
         assert main_text(wrapped, {}) == want
         # Without the article's own mark, the header with the headline is taken for the site's.
         assert main_text(wrapped.replace("article>", "div>"), {}) == want.split("\n", 1)[1]
 
 
+def test_long_notice_inside_the_article_does_not_end_it():
+    aside = "<aside><p>" + "Please read this notice as well. " * 20 + "</p></aside>"
+    advert = "<div class='advert'>" + "Buy one of these now. " * 30 + "</div>"
+    for name in ("article", "div"):
+        page = f"<body><{name}><h1>A short headline</h1>{aside}<p>The text is here.</p>{advert}<p>It ends here.</p></{name}></body>"
+        assert main_text(page, {}) == "A short headline\nThe text is here.\nIt ends here."
+
+
 def test_audit_finds_exactly_the_damage(spark):
     rows = [(f"a{k % 7}" if k % 11 else None, k * 300_000, b"record %d" % k) for k in range(400)]
     records = spark.createDataFrame([(*r, 1) for r in rows], "archive string, offset bigint, record binary, hash int")
