@@ -122,28 +122,25 @@ def _overlap(words_left: Column) -> Column:
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, seed: int = SEED) -> DataFrame:
-    """The mix itself, with the columns of ``docs``: a document taken twice is there twice, and one taken in
-    part ends after its last taken word.  ``n_chars`` follows the text."""
-    keyed = docs.withColumn("_size", word_count(F.col("text")))
+    """The mix itself, with the columns of ``docs``: whole documents, each there as often as it is taken.
+
+    Where :func:`mix_sources` takes part of a document, that part is the chance of one more whole copy, drawn
+    by a seeded hash; so no text is cut and totals still come near the targets.  ``n_chars`` follows the text."""
+    keyed = docs.withColumn("_key", F.struct("doc_id", "source", word_count(F.col("text")).alias("size")))
     # Repeated rows share what they take.
     taken = (
         mix_sources(spark, docs, seed)
-        .groupBy(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("size").alias("_words"))
-        .agg(F.round(F.avg("taken")).cast("long").alias("taken"))
-        .where("taken > 0")
-    )
-    same = (
-        F.col("doc_id").eqNullSafe(F.col("_id"))
-        & F.col("source").eqNullSafe(F.col("_source"))
-        & (F.col("_size") == F.col("_words"))
-    )
-    # Full copies come first, the part last.
-    copies = keyed.join(taken, same).withColumn(
-        "_left", F.explode(F.expr("transform(sequence(0L, (taken - 1) div _size), k -> taken - k * _size)"))
+        .where("size > 0")
+        .groupBy(F.struct("doc_id", "source", "size").alias("_key"))
+        .agg(F.count("*").alias("_rows"), (F.sum("taken") / F.first("size")).alias("_share"))
+        .where("_share > 0")
     )
-    first_words = F.expr(r"array_join(slice(regexp_extract_all(text, '[\\x20\\x09-\\x0D]*[^\\x20\\x09-\\x0D]+', 0), 1, int(_left)), '')")
-    text = F.when(F.col("_left") >= F.col("_size"), F.col("text")).otherwise(first_words)
-    mixed = copies.withColumn("text", text)
+    chance = F.pmod(F.xxhash64(F.lit(seed), F.lit("copies"), "_key"), F.lit(1 << 30)) / (1 << 30)
+    taken = taken.withColumn("_copies", F.floor("_share") + (chance < F.col("_share") % 1).cast("long")).drop("_share")
+    row = F.row_number().over(Window.partitionBy("_key").orderBy(F.xxhash64("text")))
+    each = F.expr("int(_copies div _rows)") + (F.col("_row") <= F.col("_copies") % F.col("_rows")).cast("int")
+    mixed = keyed.join(taken.where("_copies > 0"), "_key").withColumn("_row", row)
+    mixed = mixed.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), each)))
     if "n_chars" in docs.columns:
         mixed = mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return mixed.select(*docs.columns)

@@ -45,10 +45,36 @@ def test_mix_comes_near_its_targets(spark, docs, no_docs, rows):
     assert sorted(map(str, mix)) == sorted(map(str, mix_sources(spark, docs.repartition(3)).collect()))
     mixed = mixed_documents(spark, docs)
     assert mixed.columns == docs.columns
-    assert abs(sum(len(WORD.findall(r.text)) for r in mixed.collect()) - sum(r.taken for r in mix)) <= 2
+    # Whole documents only, so a source is off by less than the one document that is taken in part.
+    texts = {(r[0], r[2], r[1]) for r in rows}
+    words = Counter()
+    for r in mixed.collect():
+        assert (r.doc_id, r.source, r.text) in texts
+        words[r.source] += len(WORD.findall(r.text))
+    for source, found in by.items():
+        part = max((r["size"] for r in found if r["size"] and r.taken % r["size"]), default=0)
+        assert abs(words[source] - sum(r.taken for r in found)) <= part
     assert mix_sources(spark, no_docs).count() == mixed_documents(spark, no_docs).count() == 0
 
 
+def test_mix_takes_long_documents_whole(spark):
+    sizes = {"a": 260_000, "b": 255_000, "c": 250_000}
+    docs = spark.range(60).selectExpr("id AS doc_id", "element_at(array('a', 'b', 'c'), int(id % 3) + 1) AS source")
+    size = F.create_map(*(F.lit(x) for pair in sizes.items() for x in pair))[F.col("source")]
+    docs = docs.withColumn("text", F.repeat(F.lit("w "), size)).repartition(8)
+    taken = mix_sources(spark, docs)
+    assert taken.where("taken % size > 0").count() > 10
+    mixed = mixed_documents(spark, docs).groupBy("source", F.length("text").alias("n")).count().collect()
+    assert all(r.n == 2 * sizes[r.source] for r in mixed)
+    targets = {r.source: r.target / r.source_size for r in taken.collect()}
+    copies = {r.source: r["count"] / 20 for r in mixed}
+    assert all(abs(copies[source] - target) < 0.25 for source, target in targets.items())
+    # Repeated rows are rounded together, not each by the same draw.
+    repeated = spark.range(300).selectExpr("1 AS doc_id", "element_at(array('a', 'b', 'c'), int(id % 3) + 1) AS source", "'some words' AS text")
+    want = mix_sources(spark, repeated).agg(F.sum("taken") / 2).first()[0]
+    assert abs(mixed_documents(spark, repeated).count() - want) <= 3
+
+
 def test_quality_counts_equal_plain_python(spark, docs, no_docs, rows):
     def facts(text):
         words = WORD.findall(text or "")
