@@ -28,7 +28,7 @@ ROWS = 4
 HASHES = BANDS * ROWS
 # Minima compared between two looks at the posterior.
 STEP = 16
-MISS = 1e-5
+MISS = 1e-7
 # Groups of more documents are compared in blocks of about so many.
 BLOCK = 1_000
 SEED = 8

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 
+from tablewright.llm import near_duplicates as pruning
 from tablewright.llm.line_dedup import drop_repeated_lines
 from tablewright.llm.near_duplicates import distinct_documents, near_duplicates
 from tablewright.llm.vector_duplicates import near_duplicate_vectors
@@ -104,3 +105,18 @@ def test_vector_links_equal_brute_force(spark):
     assert sum(got[k].component_id == group[k] for k in got) >= 0.98 * len(got)
     assert all(r.kept == (r.component_id == r.vec_id) for r in got.values())
     assert near_duplicate_vectors(spark, df.limit(0)).count() == 0
+
+
+def test_pruning_loses_fewer_pairs_than_the_bands():
+    share = pruning.MIN_PERCENT / 100
+    step, hashes = pruning.STEP, pruning.HASHES
+    alive = {0: 1.0}  # chance of so many equal minima in a pair at the threshold that is still compared
+    for n in range(step, hashes + 1, step):
+        after: dict[int, float] = {}
+        for k, chance in alive.items():
+            for new in range(step + 1):
+                after[k + new] = after.get(k + new, 0.0) + chance * math.comb(step, new) * share**new * (1 - share) ** (step - new)
+        least = pruning.fewest_matches(n, share, pruning.MISS)
+        alive = {k: chance for k, chance in after.items() if k >= least}
+    missed_by_bands = (1 - share**pruning.ROWS) ** pruning.BANDS
+    assert 1 - sum(alive.values()) < missed_by_bands
