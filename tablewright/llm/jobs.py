@@ -18,6 +18,7 @@ from tablewright.llm.near_duplicates import near_duplicates
 from tablewright.llm.packing import pack_documents
 from tablewright.llm.token_counts import count_tokens
 from tablewright.llm.toxicity import score_documents, train
+from tablewright.llm.url_filter import judge_urls
 from tablewright.llm.vector_duplicates import near_duplicate_vectors
 from tablewright.session import table_path
 
@@ -28,6 +29,14 @@ TOKEN_LIMIT = 512
 # Labels are learned from two thirds of the documents; those with this remainder are held out.
 FOLDS = 3
 HELD_OUT = 1
+# The longest rule that fits an address decides.
+URL_RULES = (
+    ("allow", "org/"),
+    ("block", "example.org/es/"),
+    ("block", "example.org/en/1"),
+    ("allow", "com/fr/"),
+    ("block", "com/de/"),
+)
 
 
 def tokenizer_file(name: str) -> str:
@@ -94,3 +103,9 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = _table(spark, data_dir, "labels").where(~_held_out())
     scored = score_documents(docs, train(spark, docs, labels))
     return scored.select("doc_id", F.coalesce(_held_out(), F.lit(False)).alias("held_out"), "score", "predicted")
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the address of every web page is allowed or blocked, and the rule that says so, if any."""
+    judged = judge_urls(spark, _table(spark, data_dir, "pages"), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict")
