@@ -18,9 +18,9 @@ def partition_count(df: DataFrame) -> int:
     return df.rdd.getNumPartitions()
 
 
-def partition_profile(df: DataFrame, stage: str, partitions: int) -> tuple[str, int, int]:
-    """``(stage, partitions, rows)`` for a ``df`` resized to so many ``partitions``."""
-    return stage, partitions, df.count()
+def partition_profile(df: DataFrame, stage: str) -> tuple[str, int, int]:
+    """``(stage, partitions, rows)`` of ``df``, both counted."""
+    return stage, partition_count(df), df.count()
 
 
 def partition_sizes(df: DataFrame) -> DataFrame:

@@ -4,9 +4,8 @@ A plain ``Window.partitionBy(key)`` sends every row of a key to one task; when o
 share of a table that task holds it all.  These operators split each key's rows into time buckets:
 
 1. a window partitioned by ``(key, bucket)`` gives each row its predecessor inside the bucket;
-2. a group-by ``(key, bucket)`` keeps only the last row of each bucket (a map-side ``max`` of a struct);
-3. a window over those bucket summaries (one row per key and bucket) hands each bucket the last row of
-   the key's previous non-empty bucket, which becomes the predecessor of the bucket's first row.
+2. a window over the first and last rows of a key's buckets gives each bucket's first row its predecessor,
+   the last row of the previous non-empty bucket.
 
 The result equals an unbucketed window exactly, provided the bucket is non-decreasing in the order.
 """
@@ -42,27 +41,18 @@ def with_previous(
     be non-decreasing in that order.  The first row of a key gets NULLs.
     """
     order_by, carry = list(order_by), list(carry)
-    d = df.withColumn(_BUCKET, bucket)
+    # Both parts below read this one shuffle.
+    rows = df.withColumn(_BUCKET, bucket).repartition(key, _BUCKET)
     in_bucket = Window.partitionBy(key, _BUCKET).orderBy(*order_by)
-    lagged = d.select(
+    lagged = rows.select(
         "*",
-        *[F.lag(c).over(in_bucket).alias(f"_lag_{i}") for i, c in enumerate(carry)],
-        (F.row_number().over(in_bucket) == 1).alias("_first_in_bucket"),
-    )
-    last_row = F.struct(
-        *[F.col(c).alias(f"o{i}") for i, c in enumerate(order_by)],
-        *[F.col(c).alias(f"c{i}") for i, c in enumerate(carry)],
+        *[F.lag(c).over(in_bucket).alias(f"{prefix}{c}") for c in carry],
+        (F.row_number().over(in_bucket) == 1).alias("_first"),
+        F.lead(F.lit(False), 1, True).over(in_bucket).alias("_last"),
     )
-    bucket_last = d.groupBy(key, _BUCKET).agg(F.max(last_row).alias("_last"))
-    across = Window.partitionBy(key).orderBy(_BUCKET)
-    handed_over = bucket_last.select(key, _BUCKET, F.lag("_last").over(across).alias("_prev_bucket_last"))
-    joined = lagged.join(handed_over, [key, _BUCKET], "left")
-    prev_cols = {
-        f"{prefix}{c}": F.when(F.col("_first_in_bucket"), F.col("_prev_bucket_last").getField(f"c{i}"))
-        .otherwise(F.col(f"_lag_{i}"))
-        for i, c in enumerate(carry)
-    }
-    return joined.withColumns(prev_cols).select(*df.columns, *prev_cols.keys())
+    across = Window.partitionBy(key).orderBy(_BUCKET, *order_by)
+    edges = lagged.where("_first OR _last").withColumns({f"{prefix}{c}": F.lag(c).over(across) for c in carry})
+    return lagged.where("NOT _first").unionByName(edges.where("_first")).drop(_BUCKET, "_first", "_last")
 
 
 def transitions(

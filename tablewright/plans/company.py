@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from tablewright.functions.timestamps import date_parts, ntz_literal
 from tablewright.operators import nested, sequences
 from tablewright.operators.columns import snake_case_columns
-from tablewright.session import new_output_dir, new_run_dir, work_root
+from tablewright.session import new_output_dir, new_run_dir
 from tablewright.sinks import catalog, files
 from tablewright.sources import schemas
 from tablewright.sources.documents import parse_documents, read_documents
@@ -148,10 +148,9 @@ def company_staff_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     Each upload carries the staff list of the one before it, and the two lists are compared in place.
     """
     staff = F.array_distinct(F.array_compact(F.coalesce(F.col("employees.empId"), F.array().cast("array<bigint>"))))
-    work_root(spark)
     slim = valid_documents(_feed(spark, data_dir)).select("id", "feed_id", "received_at", staff.alias("staff"))
     uploads = sequences.with_previous(
-        slim.checkpoint(eager=True), "id", ["received_at", "feed_id"], ["staff"], sequences.time_bucket("received_at")
+        slim, "id", ["received_at", "feed_id"], ["staff"], sequences.time_bucket("received_at")
     ).where(F.col("prev_staff").isNotNull())
 
     def changed(there: str, not_there: str, change: str) -> F.Column:

@@ -93,8 +93,9 @@ def parse_documents(df: DataFrame, payload: str = "payload") -> DataFrame:
         F.when(valid & _is_object(props_t), F.variant_get(doc, "$.properties", _PROPERTIES_TYPE)).alias("properties"),
         F.when(valid & elements.isNotNull(), F.variant_get(doc, "$.employees", _EMPLOYEES_TYPE)).alias("employees"),
     )
-    typed = parsed.select(*df.columns, F.explode(F.array(fields)).alias("_fields"))
-    return typed.select(*df.columns, "_fields.*")
+    # The fields are finished before the generator: within it, Spark would compute what they share again for each.
+    typed = parsed.select(*df.columns, fields.alias("_typed"))
+    return typed.select(*df.columns, F.explode(F.array("_typed")).alias("_fields")).select(*df.columns, "_fields.*")
 
 
 def read_documents(

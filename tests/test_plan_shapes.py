@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.masking import mask_keep_last
 from tablewright.operators import columns, dates
-from tablewright.sources.documents import read_documents
+from tablewright.operators.sequences import time_bucket, with_previous
+from tablewright.sources.documents import parse_documents, read_documents
 
 
 def _plan(df):
@@ -73,3 +74,18 @@ def test_daily_range_on_timestamp_ntz_is_pushed_to_the_scan(stored):
     plan = _plan(day)
     assert "GreaterThanOrEqual(at," in plan and "LessThan(at," in plan
     assert day.count() == 1
+
+
+def test_document_fields_are_computed_before_the_generator(spark):
+    feed = spark.createDataFrame([("{}",)], "payload string").repartition(2)
+    generators = [line for line in _plan(parse_documents(feed)).splitlines() if "Generate explode" in line]
+    assert len(generators) == 2 and not any("variant_get" in line for line in generators)
+
+
+def test_ordered_jobs_scan_and_shuffle_their_rows_once(stored):
+    rows = stored.withColumn("key", F.col("id") % 3)
+    found = with_previous(rows, "key", ["at", "id"], ["name"], time_bucket("at"))
+    assert found.count() == 40 and found.where("prev_name IS NULL").count() == 3
+    found.collect()
+    plan = _plan(found).split("Initial Plan")[0]
+    assert plan.count("FileScan") == 1 and plan.count("ReusedExchange") == 1
