@@ -18,6 +18,7 @@ from tablewright.functions.text import is_blank, strip_space
 from tablewright.functions.timestamps import date_parts, event_time, micros_between, ntz_literal
 from tablewright.operators import columns, dates, quality, sequences
 from tablewright.operators.aggregates import top_n
+from tablewright.operators.intervals import daily_peaks
 from tablewright.session import new_output_dir, new_run_dir, table_path
 from tablewright.sinks import catalog, files, incremental
 from tablewright.sources import schemas
@@ -124,6 +125,12 @@ def user_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = SESSION
     return sequences.gap_sessions(actions, "user_id", "event_time", "log_id", gap_seconds, copies_share_tiebreak=True)
 
 
+def peak_concurrent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per date, the most user sessions open at one moment, and the first such moment."""
+    peaks = daily_peaks(user_sessions(spark, data_dir), "session_start", "session_end")
+    return peaks.select(F.col("day").alias("event_date"), F.col("peak").alias("peak_sessions"), "peak_at")
+
+
 def user_activity_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user and normalised activity type (trimmed, lower case): distinct actions."""
     log = _log(spark, data_dir)

@@ -165,3 +165,16 @@ SELECT event_date, count(DISTINCT user_id) AS users,
        (SELECT count(*) FROM p WHERE p.event_date = a.event_date) AS purchased
 FROM a GROUP BY event_date
 """
+
+# Sessions open at each start of a session and at each midnight; the count can only be highest there.
+PEAK_CONCURRENT_SESSIONS = f"""
+WITH s AS ({USER_SESSIONS}),
+m AS (
+  SELECT session_start AS moment FROM s
+  UNION
+  SELECT unnest(generate_series(date_trunc('day', session_start), session_end, INTERVAL 1 DAY)) FROM s),
+o AS (
+  SELECT moment, count(*) AS open FROM m JOIN s ON moment >= session_start AND moment <= session_end GROUP BY moment)
+SELECT CAST(moment AS DATE) AS event_date, open AS peak_sessions, moment AS peak_at FROM o
+QUALIFY row_number() OVER (PARTITION BY CAST(moment AS DATE) ORDER BY open DESC, moment) = 1
+"""

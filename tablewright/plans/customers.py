@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.cards import card_digits, is_well_formed
+from tablewright.operators.asof import join_as_of
 from tablewright.operators.components import connected_components
 from tablewright.sinks.files import materialize
 from tablewright.sources.tables import read_table
@@ -109,3 +110,11 @@ def forecast_units(purchases: DataFrame, weeks: int = FORECAST_WEEKS, decay: flo
 def model_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units of each product model expected to sell in each of the coming four weeks."""
     return forecast_units(read_table(spark, data_dir, "purchases"))
+
+
+def purchase_card_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each purchase with the card that its customer had most recently been issued by then, if any."""
+    bought = read_table(spark, data_dir, "purchases").select("purchase_id", "customer", "purchased_at")
+    cards = read_table(spark, data_dir, "card_accounts").select("customer", "card_id", "issued_at")
+    found = join_as_of(bought, cards, "customer", "purchased_at", "issued_at", ["card_id"])
+    return found.select("purchase_id", "customer", "purchased_at", "card_id", F.col("issued_at").alias("card_issued_at"))

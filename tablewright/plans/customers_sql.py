@@ -41,3 +41,9 @@ shared AS (SELECT group_id, count(*) AS shared_numbers FROM numbers JOIN groups
 SELECT customer, group_id, group_customers, shared_numbers
 FROM groups JOIN sizes USING (group_id) JOIN shared USING (group_id)
 """
+
+PURCHASE_CARD_AS_OF = """
+SELECT purchase_id, p.customer, purchased_at, card_id, issued_at AS card_issued_at
+FROM purchases p LEFT JOIN card_accounts c ON p.customer = c.customer AND issued_at <= purchased_at
+QUALIFY row_number() OVER (PARTITION BY purchase_id ORDER BY issued_at DESC NULLS LAST, card_id DESC) = 1
+"""
