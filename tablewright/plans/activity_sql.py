@@ -178,3 +178,24 @@ o AS (
 SELECT CAST(moment AS DATE) AS event_date, open AS peak_sessions, moment AS peak_at FROM o
 QUALIFY row_number() OVER (PARTITION BY CAST(moment AS DATE) ORDER BY open DESC, moment) = 1
 """
+
+# An action counts if it is received within 72 hours.  The stream ends with the last arrival, and what lies
+# more than 72.5 hours before that is settled.
+IN_TIME = VALID_ACTIONS.replace("event_time IS NOT NULL)", "received_at - event_time <= INTERVAL 72 HOUR)")
+SETTLED = "(SELECT max(received_at) - INTERVAL 72 HOUR - INTERVAL 30 MINUTE FROM activity_log)"
+
+STREAM_USER_SESSIONS = f"""
+WITH u AS ({USER_SESSIONS.replace(VALID_ACTIONS, IN_TIME)})
+SELECT * FROM u WHERE session_end < {SETTLED}
+"""
+
+STREAM_VIEW_TO_PURCHASE = rf"""
+WITH {IN_TIME},
+a AS (SELECT *, lower(regexp_replace(user_activity, '^\s+|\s+$', '', 'g')) AS activity FROM valid)
+SELECT v.log_id AS view_id, v.user_id, v.event_time AS viewed_at, p.log_id AS purchase_id, p.event_time AS purchased_at
+FROM a v JOIN a p ON v.user_id = p.user_id AND v.activity = 'view' AND p.activity = 'purchase'
+  AND (p.event_time > v.event_time OR p.event_time = v.event_time AND p.log_id > v.log_id)
+  AND p.event_time <= v.event_time + INTERVAL 30 MINUTE
+WHERE v.event_time < {SETTLED}
+QUALIFY row_number() OVER (PARTITION BY v.log_id ORDER BY p.event_time, p.log_id) = 1
+"""

@@ -79,11 +79,28 @@ def read_json(spark: SparkSession, path: str, schema: T.StructType, **options: s
     return spark.read.options(**{**JSON_EXACT, **options}).schema(schema).json(path)
 
 
+# Names of the folders that this process has written with ``materialize``.
+_made: set[str] = set()
+
+
 def materialize(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` once below the session's shared folder and read it back.
 
     Later steps then read the stored rows instead of repeating the work, also after an executor is lost.
+    :func:`discard` removes them once nothing reads them any more.
     """
     path = new_run_dir(spark, label)
     df.write.parquet(path)
+    _made.add(path.rsplit("/", 1)[1])
     return spark.read.schema(df.schema).parquet(path)
+
+
+def discard(spark: SparkSession, *stored: DataFrame) -> None:
+    """Remove what :func:`materialize` wrote for ``stored``, in this process; other files stay."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    for folder in {file.rsplit("/", 1)[0] for df in stored for file in df.inputFiles()}:
+        name = folder.rsplit("/", 1)[1]
+        if name in _made:
+            path = hadoop.Path(folder)
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+            _made.discard(name)
