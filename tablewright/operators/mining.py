@@ -6,10 +6,17 @@ Input is one row per key (customer) holding its set of distinct items, as built
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.ml.fpm import FPGrowth, PrefixSpan
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablewright.sinks.files import materialize
+
+# Only keys with more events than this are looked at for events that can't matter.
+MANY_EVENTS = 10_000
+
 _PAIRS = """
 flatten(transform(_items, (x, i) ->
   transform(slice(_items, i + 2, size(_items)), y -> struct(x AS item_a, y AS item_b))))
@@ -103,3 +110,44 @@ def recommend_unseen(sets: DataFrame, user: str, items: str, k: int) -> DataFram
     columns = ["user", "rank", "other", "score"]
     found = known.select(*columns).unionByName(without.join(share, "_all").select(*columns))
     return found.withColumn("rank", F.col("rank").cast("int"))
+
+
+def frequent_sequences(
+    events: DataFrame, key: str, item: str, order_by: Sequence[str], period: Column, min_count: int
+) -> DataFrame:
+    """(items, support): all sequences of items that at least ``min_count`` keys follow.
+
+    A key follows a sequence if its events, ordered by ``order_by``, hold the items in that order, with any
+    others between them.  An item that stands in the sequence several times needs as many events.
+
+    Keys with very many events are shortened without losing anything: no sequence is longer than the number of
+    events that ``min_count`` keys have, and after as many periods in which a key had all of its items, it has
+    followed every sequence of that length.  ``period`` must not decrease in the order of events.
+    """
+    spark = events.sparkSession
+    slim = events.select(F.col(key).alias("key"), F.col(item).alias("item"), F.struct(*order_by).alias("at"), period.alias("period"))
+    frequent = slim.groupBy("item").agg(F.count_distinct("key").alias("keys")).where(F.col("keys") >= min_count)
+    slim = slim.join(frequent.select("item"), "item", "left_semi")
+    sizes = slim.groupBy("key").agg(F.count("*").alias("n"))
+    as_long = F.sum("keys").over(Window.orderBy(F.desc("n")))
+    longest = sizes.groupBy("n").agg(F.count("*").alias("keys")).withColumn("as_long", as_long)
+    longest = longest.where(F.col("as_long") >= min_count).agg(F.max("n")).first()[0]
+    if longest is None:
+        return spark.createDataFrame([], "items array<string>, support bigint")
+
+    many = slim.join(sizes.where(F.col("n") > MANY_EVENTS), "key", "left_semi")
+    own = many.groupBy("key").agg(F.count_distinct("item").alias("own"))
+    had = many.groupBy("key", "period").agg(F.count_distinct("item").alias("had")).join(own, "key")
+    so_far = Window.partitionBy("key").orderBy("period").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rounds = had.withColumn("rounds", F.count_if(F.col("had") == F.col("own")).over(so_far))
+    ends = rounds.where(F.col("rounds") >= longest).groupBy("key").agg(F.min("period").alias("end"))
+    needed = slim.join(ends, "key", "left").where(F.col("end").isNull() | (F.col("period") <= F.col("end")))
+
+    ordered = F.sort_array(F.collect_list(F.struct("at", "item")))
+    sequences = needed.groupBy("key").agg(F.transform(ordered, lambda e: F.array(e["item"])).alias("sequence"))
+    sequences = materialize(spark, sequences.select("sequence"), "event-sequences")
+    # Half a key less than needed, so that rounding can't ask for one more.
+    share = (max(min_count, 1) - 0.5) / sequences.count()
+    miner = PrefixSpan(minSupport=share, maxPatternLength=longest)
+    found = miner.findFrequentSequentialPatterns(sequences)
+    return found.select(F.flatten("sequence").alias("items"), F.col("freq").alias("support"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.operators import baskets, mining, sequences
-from tablewright.operators.aggregates import top_n
+from tablewright.operators.aggregates import top_n, totals_at_every_level
 from tablewright.sources import schemas
 from tablewright.sources.tables import read_declared, read_table
 from tablewright.session import new_run_dir, table_path, work_root
@@ -104,6 +104,26 @@ def model_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and estimated distinct buyers by week and model, per week, per model and overall."""
+    day = F.col("purchased_at").cast("date")
+    sales = _purchases(spark, data_dir).select(
+        F.date_sub(day, F.weekday(day)).alias("week"),
+        "product_model",
+        (F.col("quantity").cast("bigint") * F.col("unit_price_cents")).alias("cents"),
+        "customer",
+    )
+    levels = totals_at_every_level(sales, ["week", "product_model"], "cents", "customer")
+    name = F.array_join(F.transform("levels", lambda d: F.replace(d, F.lit("product_"), F.lit(""))), "_")
+    return levels.select(
+        F.when(F.size("levels") == 0, "all").otherwise(name).alias("level"),
+        "week",
+        "product_model",
+        F.col("total").alias("revenue_cents"),
+        F.col("distinct").alias("buyers"),
+    )
+
+
 def top_customers_by_spend(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The ``n`` customers with the highest spend, ties to the smaller id."""
     spend = (
@@ -241,6 +261,17 @@ def frequent_model_sets(spark: SparkSession, data_dir: str, share: float = FREQU
     return found.select(F.col("items").alias("models"), "set_size", F.col("support").alias("customers"))
 
 
+def frequent_purchase_sequences(spark: SparkSession, data_dir: str, share: float = FREQUENT_SHARE) -> DataFrame:
+    """All orders of two or more models that at least ``share`` of customers followed in their purchases."""
+    bought = _ordered_purchases(spark, data_dir)
+    min_count = mining.min_support_count(bought.select("customer").distinct().count(), share)
+    hour = sequences.time_bucket("purchased_at", BUCKET_SECONDS)
+    found = mining.frequent_sequences(bought, "customer", "product_model", ORDER, hour, max(min_count, 1))
+    return found.where(F.size("items") > 1).select(
+        F.col("items").alias("models"), F.size("items").alias("length"), F.col("support").alias("customers")
+    )
+
+
 def model_association_rules(
     spark: SparkSession, data_dir: str, share: float = FREQUENT_SHARE, min_confidence: float = RULE_CONFIDENCE
 ) -> DataFrame:
