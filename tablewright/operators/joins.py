@@ -40,6 +40,24 @@ def decode_column(df: DataFrame, column: str, lookup: DataFrame, code: str, labe
     return joined.select(*[F.col("_label").alias(c) if c == column else df[c] for c in df.columns])
 
 
+# A key is common if it holds more than this share of all rows; there can't be more such keys than 1 / share.
+COMMON_SHARE = 1e-4
+
+
+def join_by_common_keys(df: DataFrame, lookup: DataFrame, key: str, rows: str, total: int) -> DataFrame:
+    """Inner join of ``df`` with ``lookup``, which has one row for each ``key`` and says in its column ``rows``
+    how many of the ``total`` rows of ``df`` have it.
+
+    Rows with common keys find theirs in a broadcast of those alone, whose size is bounded; so no task of the
+    shuffle that joins the others gets more than a small share of ``df``.
+    """
+    common = F.col(rows) > COMMON_SHARE * total
+    value = F.struct(*(c for c in lookup.columns if c not in (key, rows))).alias("_found")
+    found = df.join(F.broadcast(lookup.where(common).select(key, value)), key, "left")
+    rest = found.where("_found IS NULL").drop("_found").join(lookup.where(~common).select(key, value), key)
+    return found.where("_found IS NOT NULL").unionByName(rest).select(*df.columns, "_found.*")
+
+
 def unmatched_keys(dim: DataFrame, dim_key: str, fact: DataFrame, fact_key: str) -> DataFrame:
     """Rows of ``dim`` whose key no ``fact`` row points to.
 
