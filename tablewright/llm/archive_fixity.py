@@ -33,7 +33,7 @@ def _parent(nodes: DataFrame, order: str, **keys: Column) -> DataFrame:
     return nodes.groupBy(*(c.alias(n) for n, c in keys.items())).agg(digest.alias("hash"))
 
 
-def hash_tree(hashes: DataFrame, height: int) -> list[tuple[list[str], DataFrame]]:
+def hash_tree(spark: SparkSession, hashes: DataFrame, height: int) -> list[tuple[list[str], DataFrame]]:
     """Levels of the tree from the root down to single offsets, each with its keys and a hash.
 
     ``height`` is the number of range levels.
@@ -44,6 +44,8 @@ def hash_tree(hashes: DataFrame, height: int) -> list[tuple[list[str], DataFrame
     for k in range(height):
         below, bits = ("offset", RANGE_BITS) if k == 0 else (f"range_{k - 1}", FAN_BITS)
         level = _parent(level, below, archive=archive, **{f"range_{k}": F.shiftright(below, bits)})
+        if k == 0:  # all levels above are built from this one
+            level = materialize(spark, level, "hashed-ranges")
         levels.append((["archive", f"range_{k}"], level))
     level = _parent(level, f"range_{height - 1}", archive=archive)
     levels.append((["archive"], level))
@@ -82,7 +84,7 @@ def audit_replica(spark: SparkSession, records: DataFrame, replica: DataFrame) -
     farthest = max((side.agg(F.max("offset")).first()[0] or 0) for side in hashes)
     height = 1 + max(0, -(-((farthest >> RANGE_BITS).bit_length()) // FAN_BITS))
     suspect = None
-    for (keys, ours), (_, theirs) in zip(*(hash_tree(side, height) for side in hashes), strict=True):
+    for (keys, ours), (_, theirs) in zip(*(hash_tree(spark, side, height) for side in hashes), strict=True):
         if suspect is not None:
             ours, theirs = (_below(suspect, side, keys) for side in (ours, theirs))
         suspect = materialize(spark, _differing(ours, theirs, keys), "suspect-branches")

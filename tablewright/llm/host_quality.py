@@ -65,20 +65,37 @@ def text_facts(docs: DataFrame, text: str = "text") -> DataFrame:
     )
 
 
+def host_likeness(hosts: float, documents: float, squares: float, failures: float, failure_squares: float) -> float:
+    """How alike the documents of one host are in whether they fail: 0 if only chance tells hosts apart, below 1.
+
+    This is the correlation within hosts, from the spread of their failure rates.  Of the documents per host,
+    ``documents`` and ``squares`` are the sums of n and n * n; of failures, ``failure_squares`` sums f * f / n.
+    A beta prior counts as much as 1 / likeness - 1 documents.
+    """
+    rate = failures / max(documents, 1.0)
+    by_chance = hosts - 1
+    possible = documents - squares / max(documents, 1.0) - by_chance
+    if not 0 < rate < 1 or possible <= 0:
+        return 0.0
+    spread = (failure_squares - documents * rate * rate) / (rate * (1 - rate))
+    return min(max((spread - by_chance) / possible, 0.0), 0.99)
+
+
 def judge_hosts(facts: DataFrame, host: str) -> DataFrame:
     """(host, documents, failures, failure_rate, host_refused) from rows of (host, base_failed).
 
-    Rates are shrunk towards the rate of all hosts by a beta prior whose strength is fitted to how much
-    the hosts differ, so a small host isn't judged by a few documents.
+    Rates are shrunk towards the rate of all hosts by a beta prior.  How strong it is depends on how much more
+    the hosts differ than chance alone makes hosts of their sizes differ.  If they don't, all are judged by the
+    overall rate; so a small host isn't refused for a few documents.
     """
     hosts = facts.groupBy(F.col(host).alias("host")).agg(
         F.count("*").alias("documents"), F.sum(F.col("base_failed").cast("long")).alias("failures")
     )
-    rate, n = F.col("failures") / F.col("documents"), F.col("documents")
-    mean, square = hosts.agg(F.sum("failures") / F.sum(n), F.sum(n * rate * rate) / F.sum(n)).first()
-    mean, variance = mean or 0.0, max((square or 0.0) - (mean or 0.0) ** 2, 1e-9)
-    strength = max(mean * (1 - mean) / variance - 1, 1.0)
-    shrunk = (F.col("failures") + mean * strength) / (n + strength)
+    n, failed = F.col("documents").cast("double"), F.col("failures").cast("double")
+    sums = hosts.agg(F.count("*"), F.sum(n), F.sum(n * n), F.sum(failed), F.sum(failed * failed / n)).first()
+    alike = host_likeness(*(x or 0.0 for x in sums))
+    mean = (sums[3] or 0.0) / (sums[1] or 1.0)
+    shrunk = (failed * alike + mean * (1 - alike)) / (n * alike + 1 - alike)
     return hosts.withColumn("failure_rate", shrunk).withColumn("host_refused", shrunk > MAX_HOST_FAILURES)
 
 

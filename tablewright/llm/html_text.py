@@ -24,7 +24,6 @@ ship_by_value(__name__)
 
 # Weights are learned from about so many pages at most, picked by a hash of their address.
 MAX_TRAINING_PAGES = 2_000
-MAX_KINDS = 1_000
 MOST = 3.0
 # For what no labelled page shows.
 UNKNOWN_WORD = 1.0
@@ -272,7 +271,7 @@ def learn_weights(pages: DataFrame, page: str = "html", key: str = "url") -> dic
         F.sum(F.when(F.col("labelled"), 0).otherwise(F.col("n"))).alias("outside"),
     )
     weights = {}
-    for kind, inside, outside in totals.orderBy(F.desc(F.col("inside") + F.col("outside")), "kind").limit(MAX_KINDS).collect():
+    for kind, inside, outside in totals.collect():  # no more than the sample has
         odds = max(-MOST, min(MOST, math.log((inside + 1) / (outside + 1))))
         weights[kind] = min(odds, 0.0) - LEAST_TAG_COST if kind.startswith("<") else odds
     return weights

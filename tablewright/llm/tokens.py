@@ -12,6 +12,7 @@ import json
 import os
 import re
 from collections.abc import Iterable
+from sys import getsizeof
 
 from pyspark.sql import SparkSession
 
@@ -20,7 +21,11 @@ from tablewright.shipping import ship_by_value
 
 ship_by_value(__name__)
 
-MAX_REMEMBERED = 700_000
+# A worker remembers pieces of up to so many characters, until they and their ids take about so many bytes.
+LONGEST_REMEMBERED = 64
+MAX_REMEMBERED_BYTES = 150 << 20
+# What Python needs for an entry besides the text and the ids themselves.
+_ENTRY_BYTES = 100
 BATCH_BYTES = 1 << 20
 
 _PIECES = re.compile(r"\s*\S+|\s+")
@@ -58,25 +63,35 @@ class PieceEncoder:
         self.keeps_space = spec["normalizer"] is None
         self.merges, self.ids_by_rank, self.end = _merge_table(spec)
         self.known: dict[str, bytes] = {}
+        self.held = 0  # bytes, about
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text."""
-        if len(self.known) > MAX_REMEMBERED:
-            self.known.clear()
         cut = [self._pieces(t) for t in texts]
         known = self.known
-        self._learn({p for pieces in cut for p in pieces if p not in known})
-        return [b"".join(map(known.__getitem__, pieces)) for pieces in cut]
+        new = self._merged({p for pieces in cut for p in pieces if p not in known})
+        known.update(new)
+        found = [b"".join(map(known.__getitem__, pieces)) for pieces in cut]
+        for piece, ids in new.items():
+            if len(piece) > LONGEST_REMEMBERED:
+                del known[piece]
+            else:
+                self.held += getsizeof(piece) + getsizeof(ids) + _ENTRY_BYTES
+        if self.held > MAX_REMEMBERED_BYTES:
+            known.clear()
+            self.held = 0
+        return found
 
     def _pieces(self, text: str) -> list[str]:
         if _NOT_SPACE.search(text):
             return [text]
         return _PIECES.findall(text) if self.keeps_space else text.split()
 
-    def _learn(self, pieces: set[str]) -> None:
+    def _merged(self, pieces: set[str]) -> dict[str, bytes]:
+        """The ids of each piece."""
         import numpy as np
 
-        rest = []
+        rest, merged = [], {}
         for piece in pieces:
             plain = _PLAIN.fullmatch(piece)
             if not plain:
@@ -89,9 +104,10 @@ class PieceEncoder:
                 ranks = self._merge(word.lower())
             if marks:
                 ranks = ranks + self._merge(marks)
-            self.known[piece] = self.ids_by_rank[ranks].tobytes()
+            merged[piece] = self.ids_by_rank[ranks].tobytes()
         for piece, found in zip(rest, self.library.encode_batch_fast(rest, add_special_tokens=False), strict=True):
-            self.known[piece] = np.array(found.ids, "<u4").tobytes()
+            merged[piece] = np.array(found.ids, "<u4").tobytes()
+        return merged
 
     def _merge(self, token: str) -> list[int]:
         return self.merges._encode_single_piece(token.encode() + self.end)

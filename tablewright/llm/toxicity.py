@@ -26,7 +26,6 @@ ship_by_value(__name__)
 
 # The model is learned from about so many labelled documents at most, picked by a hash of their id.
 MAX_TRAINING_DOCS = 6_000
-MAX_MODEL_FORMS = 50_000
 # Besides whole words, beginnings of so many letters are learned.
 BEGINNINGS = (4, 5, 6)
 # Every token outside the model lowers a passage's score by this much.
@@ -175,7 +174,7 @@ def train(spark: SparkSession, docs: DataFrame, labels: DataFrame) -> ToxicityMo
     share, highest = n_toxic / (n_toxic + n_clean), FALSE_FORMS / max(counted.count(), 1)
     # By chance, all of n documents are toxic with a probability of share**n; only forms that could get in are read.
     likely = counted.where((F.col("toxic_docs") * math.log(share) < math.log(highest)) & (F.col("toxic_docs") > share * F.col("docs")))
-    likely = likely.orderBy(F.desc(F.col("toxic_docs") / F.col("docs")), F.desc("docs"), "form").limit(MAX_MODEL_FORMS).collect()
+    likely = likely.orderBy("form").collect()  # no more than the sample has
 
     def scores(toxic_less: int = 0, clean_less: int = 0) -> dict[str, float]:
         """Scores of the forms that are no chance, with so many documents of each label left out."""

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.llm.common import text_key
+from tablewright.operators.joins import join_by_common_keys
 from tablewright.shipping import ship_by_value
 from tablewright.sinks.files import materialize
 
@@ -28,8 +29,6 @@ SUSPECT_WORDS = (
 SUSPECT_SHARE = 0.2
 # Longer stretches of letters are never one word.
 LONGEST_WORD = 24
-# A name in more than this share of all places is common.  There can't be more common names than 1 / share.
-COMMON_SHARE = 1e-4
 LETTERS = r"\p{L}+"
 
 # Every stretch of up to LONGEST_WORD letters of a name, once.
@@ -140,12 +139,10 @@ def judge_urls(
 
     open_ = parsed.where("ruled IS NULL").groupBy("key", "mark").agg(F.first(names).alias("names"))
     places = open_.select("key", "mark", F.explode("names").alias("name"))
-    # A name like "www" stands in most addresses.  Common ones are few and sent to all tasks.
+    # A name like "www" stands in most addresses.
     n_places = seen.agg(F.sum("n")).first()[0] or 0
-    common = F.col("n") > COMMON_SHARE * n_places
-    often = places.join(F.broadcast(scores.where(common).select("name", "score")), "name", "left")
-    rest = often.where("score IS NULL").drop("score").join(scores.where(~common).select("name", "score"), "name")
-    sums = often.where("score IS NOT NULL").unionByName(rest).groupBy("key", "mark").agg(F.sum("score").alias("sum"))
+    scored = join_by_common_keys(places, scores, "name", "n", n_places)
+    sums = scored.groupBy("key", "mark").agg(F.sum("score").alias("sum"))
     sums = sums.withColumnsRenamed({"key": "_key", "mark": "_mark"})
 
     judged = parsed.join(sums, F.col("key").eqNullSafe(F.col("_key")) & (F.col("mark") == F.col("_mark")), "left")
