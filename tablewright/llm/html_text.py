@@ -57,6 +57,11 @@ _SIDE_NAMES = re.compile(
     r"|respond|disqus|related|recommended|share|sharing|social|pagination|pager|login|search)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+# Within the article, these also name its own parts ("entry-header", "side-effects"); what stands there decides.
+_OFTEN_ITS_OWN = re.compile(
+    r"(?:^|[\s_-])(?:banner|side|nav|navbar|navigation|menu|header|masthead|footer|share|sharing|social|login|search)(?=$|[\s_-])",
+    re.IGNORECASE,
+)
 # What readers write can be longer than the article.
 _READERS_NAMES = re.compile(r"(?:^|[\s_-])(?:comments?|replies|respond|disqus)(?:$|[\s_-])", re.IGNORECASE)
 _NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
@@ -81,6 +86,7 @@ class Mark:
     firm: bool = False  # whatever it holds
     readers: bool = False  # named like readers' comments
     in_article: bool = False
+    doubtful: bool = False  # named like something at the side, but perhaps a part of the article
     # What stands in it, but in no mark inside it: level of the highest heading, words that are neither links nor headings.
     heading: int = 9
     text: int = 0
@@ -89,6 +95,7 @@ class Mark:
     highest: int = 9
     words: int = 0
     article_words: int = 0
+    linked_words: int = 0
 
 
 def _at_side(marks: list[Mark]) -> list[bool]:
@@ -97,6 +104,9 @@ def _at_side(marks: list[Mark]) -> list[bool]:
     Forms and elements with telling names can also be wrapped around the article.  They are if they hold at
     least half of its words (of the page's, if it marks no article) and either the article's own element, or
     a higher heading than stands around them, or all text but headings.  A long notice holds none of these.
+
+    Doubtful ones within the article are at the side if most of their words are links, as in a menu, or if they
+    have no words.
     """
     for mark in reversed(marks[1:]):
         outer = marks[mark.outer]
@@ -107,11 +117,15 @@ def _at_side(marks: list[Mark]) -> list[bool]:
             outer.article |= mark.article
             outer.words += mark.words
             outer.article_words += mark.article_words
+            outer.linked_words += mark.linked_words
     page = marks[0]
     no_headings = min(page.highest, page.heading) == 9
     side = [False]
     for mark in marks[1:]:
         outer = marks[mark.outer]
+        if mark.doubtful:
+            side.append(side[mark.outer] or mark.firm or mark.linked_words >= mark.words)
+            continue
         n, total = (mark.article_words, page.article_words) if page.article_words else (mark.words, page.words)
         wrapped = mark.article or mark.highest < outer.heading or not outer.text or (no_headings and not mark.in_article)
         side.append(side[mark.outer] or mark.firm or not (n and 2 * n >= total and wrapped))
@@ -135,8 +149,10 @@ def read_page(page: str) -> list[Token]:
             name = next((n for n, _, _ in reversed(stack) if n not in _INLINE), "")
             _, mark, labelled = stack[-1]
             add(f"word in {name}", text, mark)
-            if not any(n == "a" for n, _, _ in stack):
-                n_words = len(text.split())
+            n_words = len(text.split())
+            if any(n == "a" for n, _, _ in stack):
+                marks[mark].linked_words += n_words
+            else:
                 marks[mark].words += n_words
                 marks[mark].article_words += n_words * labelled
                 marks[mark].text += n_words * (name not in _HEADINGS)
@@ -182,7 +198,8 @@ def read_page(page: str) -> list[Token]:
                 names = [a or b or c for a, b, c in _NAMES.findall(match["attributes"])]
                 if name == "form" or any(map(_SIDE_NAMES.search, names)):
                     readers = any(map(_READERS_NAMES.search, names))
-                    marks.append(Mark(mark, readers=readers, in_article=labelled))
+                    sure = name == "form" or any(_SIDE_NAMES.search(_OFTEN_ITS_OWN.sub(" ", n)) for n in names)
+                    marks.append(Mark(mark, readers=readers, in_article=labelled, doubtful=labelled and not sure))
                     mark = len(marks) - 1
             if name not in _VOID:
                 stack.append((name, mark, labelled))

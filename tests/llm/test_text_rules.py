@@ -8,8 +8,8 @@ from fractions import Fraction
 from pyspark.sql import functions as F
 
 from tablewright.llm.archive_fixity import audit_replica
-from tablewright.llm.host_quality import apply_rules
-from tablewright.llm.html_text import extract_text, main_text
+from tablewright.llm.host_quality import apply_rules, judge_hosts
+from tablewright.llm.html_text import best_run, extract_text, main_text
 from tablewright.llm.mixing import apportion, mix_sources, mixed_documents
 from tablewright.llm.toxicity import DECLINE, score_documents, segments, train
 
@@ -100,6 +100,17 @@ def test_host_of_failing_documents_is_refused(spark):
     assert kept == {("fine.example", True): 200, (None, False): 10, ("new.example", True): 1}
 
 
+def test_equal_small_hosts_are_not_refused_by_chance(spark):
+    rnd = random.Random(12)
+    rows = [(k, f"small{k // 3}", rnd.random() < 0.3) for k in range(6000)]
+    rows += [(6000 + k, "bad", k % 10 > 0) for k in range(60)]
+    facts = spark.createDataFrame(rows, "doc_id int, host string, base_failed boolean")
+    alike = judge_hosts(facts.where("host != 'bad'"), "host")
+    assert alike.where("host_refused").count() == 0 and alike.where("abs(failure_rate - 0.3) > 0.15").count() == 0
+    assert [r.host for r in judge_hosts(facts, "host").where("host_refused").collect()] == ["bad"]
+    assert judge_hosts(facts.limit(0), "host").count() == 0
+
+
 def test_segments_are_the_maximal_ones():
     rnd = random.Random(7)
     for _ in range(300):
@@ -175,6 +186,32 @@ def test_long_notice_inside_the_article_does_not_end_it():
         assert main_text(page, {}) == "A short headline\nThe text is here.\nIt ends here."
 
 
+def test_parts_of_the_article_with_telling_names_stay():
+    advert = "<div class='ad'>Buy one now.</div><div class='notice'>Please read our terms.</div>"
+    menu = "<div class='share'><a href='x'>Tell a friend</a> now</div>"
+    headline, text = "<h1>A headline</h1>", "<p>The text is here, with some words.</p>"
+    for page in (
+        f"<header class='entry-header'>{headline}</header>{text}",
+        f"<div class='article-header'>{headline}</div>{text}",
+        f"<div class='banner'>{headline}</div>{text}",
+        f"<h1 class='share-title'>A headline</h1>{text}",
+        f"{headline}<section id='side-effects'>{text}</section>",
+        f"{headline}<div class='search'>{text}</div>",
+    ):
+        for around in ("{}", "<form>{}</form>", "<div class='has-sidebar'>{}</div>"):
+            body = around.format(f"<article>{advert}{page}{menu}{advert}</article>")
+            assert main_text(f"<body>{body}</body>", {}) == "A headline\nThe text is here, with some words.", body
+
+
+def test_best_run_has_the_highest_sum_of_all():
+    rnd = random.Random(10)
+    for _ in range(400):
+        scores = [rnd.choice([-2, -1, -0.5, 0, 1, 2.5]) for _ in range(rnd.randint(0, 12))]
+        sums = [sum(scores[a:b]) for a in range(len(scores)) for b in range(a, len(scores) + 1)]
+        start, end = best_run(scores)
+        assert sum(scores[start:end]) == max([0, *sums]) and (end > start) == (max([0, *sums]) > 0)
+
+
 def test_audit_finds_exactly_the_damage(spark):
     rows = [(f"a{k % 7}" if k % 11 else None, k * 300_000, b"record %d" % k) for k in range(400)]
     records = spark.createDataFrame([(*r, 1) for r in rows], "archive string, offset bigint, record binary, hash int")

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from tablewright.llm import tokens
 from tablewright.llm.packing import best_fit, fewest_sequences, join_sequences, pack_documents, pack_lengths
 from tablewright.llm.token_counts import count_tokens
 from tablewright.llm.tokens import PieceEncoder
@@ -31,6 +32,19 @@ def test_remembered_pieces_give_the_library_ids(path):
         assert found == [e.ids for e in library.encode_batch_fast(texts, add_special_tokens=False)]
 
 
+def test_long_pieces_are_not_remembered(monkeypatch):
+    monkeypatch.setattr(tokens, "MAX_REMEMBERED_BYTES", 200_000)
+    library = Tokenizer.from_file(COUNTING)
+    with open(COUNTING, encoding="utf-8") as f:
+        encoder = PieceEncoder(f.read())
+    rnd = random.Random(2)
+    for _ in range(30):  # whole passages without a space, and short words
+        texts = ["".join(chr(rnd.randint(0x4E00, 0x9FFF)) for _ in range(rnd.choice([3, 60, 400]))) + " 中文" for _ in range(80)]
+        found = [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)]
+        assert found == [e.ids for e in library.encode_batch_fast(texts, add_special_tokens=False)]
+        assert encoder.held <= 200_000 and max(map(len, encoder.known), default=0) <= tokens.LONGEST_REMEMBERED
+
+
 def test_counts_equal_the_library(spark, docs, no_docs, rows):
     library = Tokenizer.from_file(COUNTING)
     got = Counter(tuple(r) for r in count_tokens(spark, docs, COUNTING).collect())
