@@ -15,7 +15,7 @@ from tablewright.llm.near_duplicates import distinct_documents
 from tablewright.llm.packing import pack_documents
 from tablewright.llm.toxicity import score_documents, train
 from tablewright.session import table_path
-from tablewright.sinks.files import materialize
+from tablewright.sinks.files import discard, materialize
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -55,8 +55,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` of ``data_dir``."""
+    """Apply all stages to the ``documents`` of ``data_dir``.  A stage's result is removed once the next has read it."""
     docs = spark.read.parquet(table_path(data_dir, "documents"))
     for name, stage in STAGES[:-1]:
-        docs = materialize(spark, stage(spark, docs, data_dir), f"corpus-{name.replace(' ', '-')}")
+        before, docs = docs, materialize(spark, stage(spark, docs, data_dir), f"corpus-{name.replace(' ', '-')}")
+        discard(spark, before)
     return STAGES[-1][1](spark, docs, data_dir)

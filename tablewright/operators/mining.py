@@ -12,6 +12,7 @@ from pyspark.ml.fpm import FPGrowth, PrefixSpan
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablewright.operators.joins import join_by_common_keys
 from tablewright.sinks.files import materialize
 
 # Only keys with more events than this are looked at for events that can't matter.
@@ -85,7 +86,8 @@ def recommend_unseen(sets: DataFrame, user: str, items: str, k: int) -> DataFram
 
     ``sets`` has one row per user with its set of distinct items.  An item's score is the sum, over the
     user's items, of the share of that item's holders who also have the new one; ties go to the item
-    that is smaller by code point.  Users without any item get the items that most users have.
+    that is smaller by code point.  Where that gives fewer than ``k``, the items that most users have follow, with
+    the score 0, or for users without any item the share of users who have them.
     """
     held = sets.select(F.col(user).alias("user"), F.explode(items).alias("item")).where(F.col("item").isNotNull())
     holders = held.groupBy("item").agg(F.count("*").alias("holders"))
@@ -100,16 +102,27 @@ def recommend_unseen(sets: DataFrame, user: str, items: str, k: int) -> DataFram
     )
     best = Window.partitionBy("user").orderBy(F.desc("score"), "other")
     known = scored.where("NOT held").withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
-
-    n_users = F.count("*").alias("users")
-    popular = holders.orderBy(F.desc("holders"), "item").limit(k)
-    popular = popular.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("holders"), "item")))
-    without = sets.where(F.size(F.array_compact(items)) == 0).select(F.col(user).alias("user"), F.lit(1).alias("_all"))
-    share = popular.join(sets.agg(n_users).withColumn("_all", F.lit(1)), F.lit(1) == F.col("_all"))
-    share = share.select("_all", F.col("item").alias("other"), "rank", (F.col("holders") / F.col("users")).alias("score"))
+    known = materialize(sets.sparkSession, known.select("user", "rank", "other", "score"), "recommendations")
+
+    # Who gets fewer than k that way is also offered popular items.  Leaving out what they have or are offered
+    # already, the first k plus as many as they have are enough.
+    had = held.groupBy("user").agg(F.count("*").alias("had"))
+    offered = known.groupBy("user").agg(F.count("*").alias("offered"))
+    users = sets.select(F.col(user).alias("user")).join(had, "user", "left").join(offered, "user", "left").fillna(0)
+    short = users.where(F.col("offered") < k)
+    places = short.select("*", F.explode(F.expr(f"sequence(1L, had + {k})")).alias("place"))
+    popular = holders.withColumn("place", F.row_number().over(Window.orderBy(F.desc("holders"), "item")).cast("long"))
+    wanted = places.groupBy("place").agg(F.count("*").alias("n")).join(popular, "place")
+    total = places.count()
+    taken = held.unionByName(known.select("user", F.col("other").alias("item"))).withColumnRenamed("item", "other")
+    more = join_by_common_keys(places, wanted.withColumnRenamed("item", "other"), "place", "n", total).join(taken, ["user", "other"], "left_anti")
+    next_best = F.col("offered") + F.row_number().over(Window.partitionBy("user").orderBy("place"))
+    n_users = sets.count()
+    more = more.withColumn("rank", next_best).where(F.col("rank") <= k).withColumn(
+        "score", F.when(F.col("had") == 0, F.col("holders") / F.lit(max(n_users, 1))).otherwise(0.0)
+    )
     columns = ["user", "rank", "other", "score"]
-    found = known.select(*columns).unionByName(without.join(share, "_all").select(*columns))
-    return found.withColumn("rank", F.col("rank").cast("int"))
+    return known.select(*columns).unionByName(more.select(*columns)).withColumn("rank", F.col("rank").cast("int"))
 
 
 def frequent_sequences(

@@ -1,55 +1,22 @@
 """Streaming upgrade detection: orbit 13 followed directly by orbit 14 for the same customer.
 
-Each customer's last purchase is kept as state between micro-batches, so a pair split across batches
-is found once.  Purchases are expected in ``purchased_at`` order, as they are made.
+Each customer's last purchase is remembered between micro-batches, so a pair split across batches is found
+once.  Purchases are expected in ``purchased_at`` order, as they are made.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tablewright.shipping import ship_by_value
+from tablewright.operators.sequences import time_bucket, transitions
 from tablewright.sources.schemas import PURCHASES
 from tablewright.streaming.common import read_arrivals
+from tablewright.streaming.memory import start_with_memory
 
-ship_by_value(__name__)
-
-UPGRADE_SCHEMA = "customer bigint, from_purchase_id bigint, to_purchase_id bigint, upgraded_at timestamp_ntz"
-LAST_PURCHASE_SCHEMA = "last_at_micros bigint, last_purchase_id bigint, last_model string"
-
-
-def _upgrades_of_customer(before: str, after: str):
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches), ignore_index=True)
-        micros = rows["purchased_at"].astype("datetime64[us]").astype("int64")
-        rows = rows.assign(_micros=micros).sort_values(["_micros", "purchase_id"], kind="mergesort")
-        prev_model = rows["product_model"].shift(1)
-        ids = rows["purchase_id"].to_numpy(dtype="int64")
-        prev_id = np.concatenate([ids[:1], ids[:-1]])  # stays a whole number
-        if state.exists:
-            _, last_id, last_model = state.get
-            prev_model.iloc[0], prev_id[0] = last_model, last_id
-        hit = (prev_model == before).to_numpy() & (rows["product_model"] == after).to_numpy()
-        last = rows.iloc[-1]
-        state.update((int(last["_micros"]), int(last["purchase_id"]), str(last["product_model"])))
-        found = rows[hit]
-        yield pd.DataFrame(
-            {
-                "customer": np.full(len(found), key[0], dtype="int64"),
-                "from_purchase_id": prev_id[hit],
-                "to_purchase_id": found["purchase_id"].astype("int64").to_numpy(),
-                "upgraded_at": found["purchased_at"].to_numpy(),
-            }
-        )
-
-    return step
+UPGRADES = "customer bigint, from_purchase_id bigint, to_purchase_id bigint, upgraded_at timestamp_ntz"
+LAST_PURCHASES = "customer bigint, purchased_at timestamp_ntz, purchase_id bigint, product_model string"
 
 
 def start_model_upgrades(
@@ -62,19 +29,30 @@ def start_model_upgrades(
     available_now: bool = True,
     max_files: int | None = None,
 ) -> StreamingQuery:
-    """Detect ``before`` -> ``after`` upgrades as purchases arrive; append them to a Parquet file sink."""
-    purchases = read_arrivals(spark, source, PURCHASES, max_files).where(
-        F.col("customer").isNotNull() & F.col("product_model").isNotNull() & F.col("purchased_at").isNotNull()
-    )
-    upgrades = purchases.select("customer", "purchase_id", "product_model", "purchased_at").groupBy(
-        "customer"
-    ).applyInPandasWithState(
-        _upgrades_of_customer(before, after),
-        UPGRADE_SCHEMA,
-        LAST_PURCHASE_SCHEMA,
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
-    writer = upgrades.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start(output)
+    """Detect ``before`` -> ``after`` upgrades as purchases arrive; :func:`read_model_upgrades` reads them.
+
+    Every micro-batch is ordered in (customer, hour) buckets like the batch job, so a customer with very many
+    purchases is spread over tasks.
+    """
+
+    def find(batch: DataFrame, memory: DataFrame) -> tuple[DataFrame, DataFrame, list[DataFrame]]:
+        known = batch.where("customer IS NOT NULL AND product_model IS NOT NULL AND purchased_at IS NOT NULL")
+        rows = known.select(*memory.columns, F.lit(True).alias("new")).unionByName(memory.withColumn("new", F.lit(False)))
+        order = ["purchased_at", "purchase_id"]
+        pairs = transitions(rows, "customer", "product_model", order, time_bucket("purchased_at"), carry=["purchase_id"])
+        upgrades = pairs.where(F.col("new") & (F.col("prev_product_model") == before) & (F.col("product_model") == after)).select(
+            "customer",
+            F.col("prev_purchase_id").alias("from_purchase_id"),
+            F.col("purchase_id").alias("to_purchase_id"),
+            F.col("purchased_at").alias("upgraded_at"),
+        )
+        last = rows.groupBy("customer").agg(F.max(F.struct(*order, "product_model")).alias("last"))
+        return upgrades, last.select("customer", "last.*"), []
+
+    stream = read_arrivals(spark, source, PURCHASES, max_files)
+    return start_with_memory(stream, find, LAST_PURCHASES, f"{output}/results", f"{output}/memory", checkpoint, available_now)
+
+
+def read_model_upgrades(spark: SparkSession, output: str) -> DataFrame:
+    """All upgrades found so far."""
+    return spark.read.schema(f"{UPGRADES}, batch_id bigint").parquet(f"{output}/results").drop("batch_id")

@@ -95,6 +95,15 @@ def test_recommendations_skip_seen_items_and_beat_random_on_held_out(spark):
     assert all((user, rank) in results[0] for user in [*train, 500] for rank in range(1, 5))
     counts = {m: sum(m in s for s in train.values()) for m in groups[0] + groups[1]}
     assert results[0][500, 1] == min(counts, key=lambda m: (-counts[m], m))  # without models: the most popular
+    everything = sorted(groups[0] + groups[1])
+    rows = [(1, everything[:13]), (2, everything), (3, ["alone"]), (4, ["alone"])]
+    df = spark.createDataFrame(rows, "customer bigint, models array<string>")
+    few: dict = {}
+    for r in mining.recommend_unseen(df, "customer", "models", 5).collect():
+        few.setdefault(r.user, {})[r.rank] = r.other
+    assert sorted(few[1].values()) == ["alone", *everything[13:]] and sorted(few[1]) == [1, 2, 3, 4]
+    assert few[2] == {1: "alone"}
+    assert few[3] == few[4] == dict(enumerate(everything[:5], 1))  # never bought with others, so the most popular ones
     hits = sum(item == held_out.get(user) for (user, _), item in results[0].items())
     assert hits / len(held_out) > 1.5 * 5 / 12
     assert mining.recommend_unseen(df.limit(0), "customer", "models", 5).count() == 0

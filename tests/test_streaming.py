@@ -102,7 +102,7 @@ def test_upgrades_found_across_batches(spark, scratch):
         (2**60 + 1, 103, "orbit 13", T0, 1, 10), (2**60 + 3, 103, "orbit 14", T0 + h, 1, 10),
     ], PURCHASES, src)
     run_until_caught_up(purchases.start_model_upgrades(spark, src, out, ckpt))
-    got = sorted((r.customer, r.from_purchase_id, r.to_purchase_id) for r in spark.read.parquet(out).collect())
+    got = sorted((r.customer, r.from_purchase_id, r.to_purchase_id) for r in purchases.read_model_upgrades(spark, out).collect())
     assert got == [(100, 1, 5), (102, 4, 9), (103, 2**60 + 1, 2**60 + 3)]
 
 
