@@ -26,6 +26,7 @@ ship_by_value(__name__)
 
 # The model is learned from about so many labelled documents at most, picked by a hash of their id.
 MAX_TRAINING_DOCS = 6_000
+FORMS_AT_ONCE = 100
 # Besides whole words, beginnings of so many letters are learned.
 BEGINNINGS = (4, 5, 6)
 # Every token outside the model lowers a passage's score by this much.
@@ -154,7 +155,8 @@ def train(spark: SparkSession, docs: DataFrame, labels: DataFrame) -> ToxicityMo
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(known, "doc_id")
 
     def distinct_forms(batches: Iterator) -> Iterator:
-        for frame in batches:
+        # A text has many forms, so they are handed on for a few texts at a time.
+        for frame in (batch[k : k + FORMS_AT_ONCE].copy() for batch in batches for k in range(0, len(batch), FORMS_AT_ONCE)):
             words = [set(tokens(t)) for t in frame["text"]]
             frame["forms"] = [sorted({f for w in found for f in forms(w)}) for found in words]
             frame["longest"] = [" ".join(sorted(found, key=lambda w: (-len(w), w))[:2]) for found in words]
