@@ -223,3 +223,18 @@ def test_audit_finds_exactly_the_damage(spark):
     assert found == {changed[:2]: "changed", lost[:2]: "missing", ("new", 5): "extra"}
     assert audit_replica(spark, records, records.orderBy(F.rand(1))).count() == 0
     assert audit_replica(spark, records.limit(0), replica.limit(0)).count() == 0
+
+
+def test_labels_left_out_of_training_change_no_score(spark):
+    rnd = random.Random(13)
+    plain = ["".join(rnd.choices("aeioulmnrst", k=6)) for _ in range(2000)]
+    rows = [(k, " ".join(rnd.sample(plain, 40) + ["grobnak"] * 2 * (k % 4 == 0)), "x", "x") for k in range(240)]  # a made-up insult
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, score string, forms string")
+    labels = spark.createDataFrame([(k, int(k % 4 == 0)) for k in range(240)], "doc_id bigint, toxic int")
+    turned = labels.withColumn("toxic", F.when(F.col("doc_id") % 3 == 1, 1 - F.col("toxic")).otherwise(F.col("toxic")))
+    found = []
+    for known in (labels, turned):
+        scored = score_documents(docs, train(spark, docs, known.where("doc_id % 3 != 1")))
+        found.append({r.doc_id: (r.score, r.predicted) for r in scored.collect()})
+    assert found[0] == found[1] and found[0][4][1] == 1 and found[0][1][1] == 0
+    assert score_documents(docs.limit(0), train(spark, docs.limit(0), labels)).count() == 0
