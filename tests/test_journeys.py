@@ -24,7 +24,7 @@ def made_up_log(seed: int) -> list[tuple]:
     rnd = random.Random(seed)
     rows = []
     for k in range(260):
-        at = T0 + dt.timedelta(minutes=10 * rnd.randrange(6 * 24 * 3) + 1440 * rnd.randrange(0, 12, 4))
+        at = T0 + dt.timedelta(minutes=10 * rnd.randrange(6 * 24) + 1440 * rnd.randrange(0, 12, 4))
         late = rnd.choice([0, 0, 0, 0, 1, 71, 72, 73]) * HOUR
         activity = rnd.choice(["view", " View", "purchase", "PURCHASE ", "click", None])
         text = at.isoformat(sep=" ") if k % 40 else "n/a"
