@@ -19,6 +19,7 @@ from tablewright.functions.timestamps import date_parts, event_time, micros_betw
 from tablewright.operators import columns, dates, quality, sequences
 from tablewright.operators.aggregates import top_n
 from tablewright.operators.intervals import daily_peaks
+from tablewright.operators.shifts import level_shifts
 from tablewright.session import new_output_dir, new_run_dir, table_path
 from tablewright.sinks import catalog, files, incremental
 from tablewright.sources import schemas
@@ -141,6 +142,20 @@ def user_activity_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed.groupBy("user_id", "activity").agg(F.count_distinct("log_id").alias("actions"))
 
 
+def activity_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from which on an activity (trimmed, lower case) has another usual number of distinct actions a day.
+
+    Actions dated after they arrived are ignored, and so is whatever is dated before the log began or on its
+    last day, which isn't over.
+    """
+    activity = F.lower(strip_space("user_activity"))
+    log = _with_event_time(_log(spark, data_dir)).where("event_time <= received_at")
+    named = log.select("log_id", activity.alias("activity"), F.col("event_time").cast("date").alias("day"))
+    daily = named.where("activity != ''").groupBy("activity", "day").agg(F.count_distinct("log_id").alias("actions"))
+    first, last = log.agg(F.min("received_at").cast("date"), F.date_sub(F.max("event_time").cast("date"), 1)).first()
+    return level_shifts(daily, "activity", "day", "actions", first, last)
+
+
 def top_active_users(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The ``n`` users with the most distinct actions, ties to the smaller id."""
     per_user = (

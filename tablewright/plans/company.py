@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablewright.functions.json_fields import json_fields
 from tablewright.functions.timestamps import date_parts, ntz_literal
 from tablewright.operators import nested, sequences
 from tablewright.operators.columns import snake_case_columns
 from tablewright.session import new_output_dir, new_run_dir
 from tablewright.sinks import catalog, files
 from tablewright.sources import schemas
+from tablewright.sources.cut_documents import salvage_documents
 from tablewright.sources.documents import parse_documents, read_documents
 from tablewright.sources.tables import read_table
 
@@ -106,6 +108,31 @@ def company_employee_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def company_feed_salvage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employee entries that arrived whole in uploads that were cut off, with their place in the upload's list.
+
+    Only uploads that can't be read as they are leave the JVM.
+    """
+    invalid = parsed_feed(_feed(spark, data_dir)).where(~F.col("valid")).select("feed_id", "payload")
+    rows = nested.explode_rows(salvage_documents(invalid).drop("payload"), "employees", "e", position="pos")
+    return rows.select(
+        "feed_id", "id", "pos", F.col("e.empId").alias("employee_id"), F.col("e.empName").alias("employee_name")
+    )
+
+
+def company_feed_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field that uploads contain, announced or not: its JSON types, in how many uploads, first and last seen.
+
+    Each upload is reduced to its distinct fields before anything is shuffled.
+    """
+    fields = _feed(spark, data_dir).select("received_at", F.explode(json_fields("payload")).alias("field"))
+    return fields.groupBy("field.path", "field.json_type").agg(
+        F.count("*").alias("uploads"),
+        F.min("received_at").alias("first_received_at"),
+        F.max("received_at").alias("last_received_at"),
+    )
+
+
 def company_docs_flat(spark: SparkSession, data_dir: str) -> DataFrame:
     """One flat row per employee, repeating the company's fields."""
     return flat_employees(valid_documents(_feed(spark, data_dir)))

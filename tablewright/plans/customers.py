@@ -7,8 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.cards import card_digits, is_well_formed
+from tablewright.functions.timestamps import epoch_micros
 from tablewright.operators.asof import join_as_of
 from tablewright.operators.components import connected_components
+from tablewright.operators.ranking import score_by_rank
 from tablewright.sinks.files import materialize
 from tablewright.sources.tables import read_table
 
@@ -38,6 +40,23 @@ def customer_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer's score from 1 to 5 for how recently, how often and for how much they bought."""
+    spend = F.sum(F.col("quantity").cast("bigint") * F.col("unit_price_cents"))
+    bought = read_table(spark, data_dir, "purchases").where(F.col("customer").isNotNull())
+    totals = bought.groupBy("customer").agg(
+        F.max("purchased_at").alias("last_purchase_at"), F.count("*").alias("purchases"), spend.alias("spend_cents")
+    )
+    totals = totals.withColumn("last_micros", epoch_micros("last_purchase_at"))
+    totals = materialize(spark, totals, "customer-totals")
+    return totals.select(
+        *totals.drop("last_micros").columns,
+        score_by_rank(totals, "last_micros", 5).alias("recency_score"),
+        score_by_rank(totals, "purchases", 5).alias("frequency_score"),
+        score_by_rank(totals, "spend_cents", 5).alias("spend_score"),
+    )
+
+
 def _monday(day: Column) -> Column:
     return F.date_sub(day, F.weekday(day))
 

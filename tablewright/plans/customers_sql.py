@@ -47,3 +47,14 @@ SELECT purchase_id, p.customer, purchased_at, card_id, issued_at AS card_issued_
 FROM purchases p LEFT JOIN card_accounts c ON p.customer = c.customer AND issued_at <= purchased_at
 QUALIFY row_number() OVER (PARTITION BY purchase_id ORDER BY issued_at DESC NULLS LAST, card_id DESC) = 1
 """
+
+CUSTOMER_RFM_SCORES = """
+WITH totals AS (
+  SELECT customer, max(purchased_at) AS last_at, count(*) AS n, sum(quantity::BIGINT * unit_price_cents)::BIGINT AS spend
+  FROM purchases WHERE customer IS NOT NULL GROUP BY customer)
+SELECT customer, last_at, n, spend,
+       1 + 5 * (rank() OVER (ORDER BY last_at NULLS FIRST) - 1) // count(*) OVER (),
+       1 + 5 * (rank() OVER (ORDER BY n) - 1) // count(*) OVER (),
+       1 + 5 * (rank() OVER (ORDER BY spend) - 1) // count(*) OVER ()
+FROM totals
+"""

@@ -7,11 +7,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.functions.text import strip_space
 from tablewright.operators.codes import correct_codes
 from tablewright.operators.history import apply_export
+from tablewright.operators.similar import join_similar
 from tablewright.plans.employees import distinct_employees
 from tablewright.session import new_output_dir
 from tablewright.sinks.files import materialize
@@ -21,6 +23,7 @@ WATCHED_FIELDS = ["department", "state", "salary"]
 VERSIONED_FIELDS = ["employee_name", "department", "state", "salary", "age"]
 FIRST_LOAD = dt.date(2025, 2, 28)
 SECOND_LOAD = dt.date(2025, 3, 31)
+MAX_NAME_EDITS = 2
 
 
 def _export(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -83,3 +86,79 @@ def employees_clean_codes(spark: SparkSession, data_dir: str) -> DataFrame:
         "salary",
         "age",
     )
+
+
+def department_payroll_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What changed each department's monthly pay between two exports: leavers, joiners, moves and raises.
+
+    Everybody adds to at most two departments, and ``opening_pay - left_pay - moved_out_pay + joined_pay +
+    moved_in_pay + raises = closing_pay`` holds for each.  People without a known department form one of
+    their own, NULL.
+    """
+    departments = read_table(spark, data_dir, "departments")
+
+    def staff(name: str, age: str) -> DataFrame:
+        placed = correct_codes(_export(spark, data_dir, name), "department", departments, "dept_id", "dept_id")
+        pay = F.coalesce(F.col("salary").cast("bigint"), F.lit(0))
+        return placed.select("employee_id", F.struct(F.col("dept_id").alias("department"), pay.alias("pay")).alias(age))
+
+    both = staff("employees", "old").join(staff("employees_later", "new"), "employee_id", "full_outer")
+    left, joined = F.col("new").isNull(), F.col("old").isNull()
+    stayed = F.coalesce(F.col("old.department").eqNullSafe(F.col("new.department")) & ~left & ~joined, F.lit(False))
+    moved = ~left & ~joined & ~stayed
+
+    def entry(department: str, **amounts: Column) -> Column:
+        names = ["opening", "left", "moved_out", "joined", "moved_in", "raises", "closing"]
+        nothing = F.lit(0).cast("bigint")
+        return F.struct(F.col(department).alias("department"), *[amounts.get(n, nothing).alias(n) for n in names])
+
+    def amount(when: Column, pay: Column) -> Column:
+        return F.when(when, pay).otherwise(F.lit(0).cast("bigint"))
+
+    before, after = F.col("old.pay"), F.col("new.pay")
+    leaving = entry("old.department", opening=before, left=amount(left, before), moved_out=amount(moved, before))
+    arriving = entry(
+        "new.department",
+        joined=amount(joined, after),
+        moved_in=amount(moved, after),
+        raises=amount(stayed, after - before),
+        closing=after,
+    )
+    entries = both.select(F.explode(F.array_compact(F.array(F.when(~joined, leaving), F.when(~left, arriving)))).alias("e"))
+    return entries.groupBy("e.department").agg(
+        F.sum("e.opening").alias("opening_pay"),
+        F.sum("e.left").alias("left_pay"),
+        F.sum("e.moved_out").alias("moved_out_pay"),
+        F.sum("e.joined").alias("joined_pay"),
+        F.sum("e.moved_in").alias("moved_in_pay"),
+        F.sum("e.raises").alias("raises"),
+        F.sum("e.closing").alias("closing_pay"),
+    )
+
+
+def employees_rehired(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People new in the later export whose name and age fit somebody who had left, and who that was.
+
+    The age may have gone up by one and the name may differ by two edits.  Names are compared once for each
+    age, however many people share them.
+    """
+    name = F.lower(strip_space("employee_name"))
+    old, new = (_export(spark, data_dir, t).where("employee_id IS NOT NULL") for t in ("employees", "employees_later"))
+    leavers = old.join(new.select("employee_id"), "employee_id", "left_anti")
+    joiners = new.join(old.select("employee_id"), "employee_id", "left_anti")
+    leavers = leavers.where("age IS NOT NULL AND employee_name IS NOT NULL").select(
+        name.alias("name"),
+        F.explode(F.array("age", F.col("age") + 1)).alias("age"),
+        F.struct("employee_id", "employee_name").alias("former"),
+    )
+    joiners = joiners.where("age IS NOT NULL AND employee_name IS NOT NULL").withColumn("name", name)
+    former = leavers.groupBy("age", "name").agg(F.min("former").alias("former"))
+    near = join_similar(former, joiners.select("age", "name").distinct(), "name", "age", MAX_NAME_EDITS)
+    best = near.groupBy("age", F.col("right_text").alias("name")).agg(F.min(F.struct("edits", "former")).alias("best"))
+    return joiners.join(best, ["age", "name"]).select(
+        "employee_id",
+        F.col("best.former.employee_id").alias("former_employee_id"),
+        "employee_name",
+        F.col("best.former.employee_name").alias("former_name"),
+        "best.edits",
+    )
