@@ -98,15 +98,18 @@ def fewest_sequences(counts: dict[int, int], capacity: int) -> int:
     For any ``small`` up to half a sequence, pieces longer than half each need a sequence, and those from
     ``small`` up to half can only go to what the longer ones leave.
     """
-    half = capacity / 2
-    best = 0
-    for small in [0, *(x for x in counts if x <= half)]:
-        alone = sum(n for x, n in counts.items() if x > capacity - small)
-        large = {x: n for x, n in counts.items() if half < x <= capacity - small}
-        room = sum((capacity - x) * n for x, n in large.items())
-        rest = sum(x * n for x, n in counts.items() if small <= x <= half)
-        best = max(best, alone + sum(large.values()) + max(0, -(-(rest - room) // capacity)))
-    return best
+    half = capacity // 2
+    number, tokens = [0] * (capacity + 1), [0] * (capacity + 1)  # of the pieces longer than each length
+    for x in range(capacity, 0, -1):
+        number[x - 1] = number[x] + counts.get(x, 0)
+        tokens[x - 1] = tokens[x] + x * counts.get(x, 0)
+    best = number[half]
+    for small in (x for x in counts if 0 < x <= half):
+        alone = number[capacity - small]
+        room = capacity * (number[half] - alone) - (tokens[half] - tokens[capacity - small])
+        rest = tokens[small - 1] - tokens[half]
+        best = max(best, number[half] + max(0, -(-(rest - room) // capacity)))
+    return max(best, -(-tokens[0] // capacity))
 
 
 def pack_lengths(counts: dict[int, int], capacity: int = CAPACITY) -> Counter[Filling]:

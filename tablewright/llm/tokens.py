@@ -69,7 +69,7 @@ class PieceEncoder:
         """The ids of each text."""
         cut = [self._pieces(t) for t in texts]
         known = self.known
-        new = self._merged({p for pieces in cut for p in pieces if p not in known})
+        new = self._merged(set().union(*cut).difference(known))
         known.update(new)
         found = [b"".join(map(known.__getitem__, pieces)) for pieces in cut]
         for piece, ids in new.items():
@@ -91,27 +91,25 @@ class PieceEncoder:
         """The ids of each piece."""
         import numpy as np
 
-        rest, merged = [], {}
+        merge, end = self.merges._core_bpe.encode_single_piece, self.end
+        rest, plain, ranks, ends = [], [], [], []
         for piece in pieces:
-            plain = _PLAIN.fullmatch(piece)
-            if not plain:
+            found = _PLAIN.fullmatch(piece)
+            if not found:
                 rest.append(piece)
                 continue
-            space, word, marks = plain.groups()
-            if self.keeps_space:
-                ranks = self._merge(space + word)
-            else:
-                ranks = self._merge(word.lower())
+            space, word, marks = found.groups()
+            ranks += merge((space + word if self.keeps_space else word.lower()).encode() + end)
             if marks:
-                ranks = ranks + self._merge(marks)
-            merged[piece] = self.ids_by_rank[ranks].tobytes()
+                ranks += merge(marks.encode() + end)
+            plain.append(piece)
+            ends.append(4 * len(ranks))
+        ids = self.ids_by_rank[ranks].tobytes() if ranks else b""
+        merged = {p: ids[a:b] for p, a, b in zip(plain, [0, *ends], ends, strict=False)}
         for piece, found in zip(rest, self.library.encode_batch_fast(rest, add_special_tokens=False), strict=True):
             merged[piece] = np.array(found.ids, "<u4").tobytes()
         return merged
 
-    def _merge(self, token: str) -> list[int]:
-        return self.merges._encode_single_piece(token.encode() + self.end)
-
 
 def _merge_table(spec: dict):
     """``tiktoken`` merges equal to the file's, ids by their rank, and the byte that marks a word's end.
