@@ -16,6 +16,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from tablewright.functions.timestamps import epoch_micros
 
@@ -77,58 +78,46 @@ def gap_sessions(
     A gap of exactly ``gap_seconds`` stays in the session.  Returns ``key, session_start,
     session_end, actions``.
 
-    One window pass over ``(key, hour bucket)`` finds the starts inside each bucket (rows after the
-    bucket's first whose gap to their predecessor is too long) and, for every row, the latest such
-    start at or before it.  A per-bucket summary (first and last time, latest inner start) decides with a
-    small window over each key's buckets whether the bucket's first row starts a session and which start
-    carries over from earlier buckets.  Rows then take the first of: their inner start, the bucket's
-    first row if that starts a session, the carried start.
+    Each (key, hour bucket) is first split by itself, which leaves few parts however many rows it has.  Only
+    these are then put in order for each key, and those with no long gap between them joined.
 
     With ``copies_share_tiebreak`` rows equal in ``tiebreak`` are copies (same key and time) and count
-    once.  They then share a (key, bucket) partition, so the rows are hash-partitioned by (key, bucket)
-    once and deduplicated inside those partitions: the window, the bucket summary and the deduplication
-    all reuse that one shuffle.
+    once.
+    """
+    rows = df.select(key, F.col(ts).alias("session_start"), tiebreak, time_bucket(ts, bucket_seconds).alias(_BUCKET))
+    in_bucket = Window.partitionBy(key, _BUCKET).orderBy("session_start", tiebreak)
+    copy = (F.lag("session_start").over(in_bucket) == F.col("session_start")) & (F.lag(tiebreak).over(in_bucket) == F.col(tiebreak))
+    actions = F.when(copy, 0).otherwise(1) if copies_share_tiebreak else F.lit(1)
+    rows = rows.select("*", F.col("session_start").alias("session_end"), actions.alias("actions"))
+    parts = _without_gaps(rows, in_bucket, gap_seconds).select(key, "session_start", "session_end", "actions")
+    in_order = Window.partitionBy(key).orderBy("session_start")
+    return _without_gaps(parts, in_order, gap_seconds).select(key, "session_start", "session_end", "actions")
+
+
+def _without_gaps(parts: DataFrame, in_order: WindowSpec, gap_seconds: int) -> DataFrame:
+    """Join neighbouring parts of sessions, which must not overlap, unless more than ``gap_seconds`` lie between.
+
+    All windows share one order, so the rows are sorted once and no group is held in memory.
     """
     gap = F.lit(gap_seconds * 1_000_000)
-    micros = epoch_micros(ts)
-    rows = df.select(key, ts, tiebreak, time_bucket(ts, bucket_seconds).alias(_BUCKET), micros.alias("_us"))
-    if copies_share_tiebreak:
-        rows = rows.repartition(key, _BUCKET).dropDuplicates([key, _BUCKET, tiebreak])
-    in_bucket = Window.partitionBy(key, _BUCKET).orderBy(ts, tiebreak)
-    lagged = rows.select(
-        "*", F.lag("_us").over(in_bucket).alias("_prev_us"), (F.row_number().over(in_bucket) == 1).alias("_first")
-    )
-    inner_start = F.when(~F.col("_first") & (F.col("_us") - F.col("_prev_us") > gap), F.col(ts))
-    marked = lagged.withColumn("_inner_start", inner_start).withColumn(
-        "_own_start", F.max("_inner_start").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0))
-    )
-    buckets = marked.groupBy(key, _BUCKET).agg(
-        F.min(ts).alias("_first_ts"),
-        F.max("_us").alias("_last_us"),
-        F.min("_us").alias("_first_us"),
-        F.max("_inner_start").alias("_latest_inner"),
-    )
-    across = Window.partitionBy(key).orderBy(_BUCKET)
-    prev_last = F.lag("_last_us").over(across)
-    opened = buckets.withColumn(
-        "_first_starts", prev_last.isNull() | (F.col("_first_us") - prev_last > gap)
-    ).withColumn("_bucket_latest", F.coalesce("_latest_inner", F.when(F.col("_first_starts"), F.col("_first_ts"))))
-    carried = opened.select(
-        key,
-        _BUCKET,
-        "_first_starts",
-        "_first_ts",
-        F.max("_bucket_latest").over(across.rowsBetween(Window.unboundedPreceding, -1)).alias("_carried"),
-    )
-    labelled = marked.join(carried, [key, _BUCKET], "left")
-    session = F.coalesce(
-        F.col("_own_start"), F.when(F.col("_first_starts"), F.col("_first_ts")), F.col("_carried")
-    )
-    return (
-        labelled.groupBy(key, session.alias("session_start"))
-        .agg(F.max(ts).alias("session_end"), F.count("*").alias("actions"))
-        .select(key, "session_start", "session_end", "actions")
+    start, end = epoch_micros("session_start"), epoch_micros("session_end")
+    before, after = F.lag(end).over(in_order), F.lead(start).over(in_order)
+    so_far = F.sum("actions").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    marked = parts.withColumns(
+        {
+            "_begins": before.isNull() | (start - before > gap),
+            "_ends": after.isNull() | (after - end > gap),
+            "_so_far": so_far,
+        }
     )
+    # Of each session its first and last part are left, which may be the same one.
+    edges = marked.where("_begins OR _ends").withColumn("_earlier", F.col("_so_far") - F.col("actions"))
+
+    def of_first(column: str) -> Column:
+        return F.when(F.col("_begins"), F.col(column)).otherwise(F.lag(column).over(in_order))
+
+    whole = edges.withColumns({"_start": of_first("session_start"), "_earlier": of_first("_earlier")}).where("_ends")
+    return whole.withColumns({"session_start": F.col("_start"), "actions": F.col("_so_far") - F.col("_earlier")})
 
 
 def merge_sessions(sessions: DataFrame, key: str, gap_seconds: int) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.masking import mask_keep_last
 from tablewright.operators import columns, dates
-from tablewright.operators.sequences import time_bucket, with_previous
+from tablewright.operators.sequences import gap_sessions, time_bucket, with_previous
 from tablewright.sources.documents import parse_documents, read_documents
 
 
@@ -89,3 +89,12 @@ def test_ordered_jobs_scan_and_shuffle_their_rows_once(stored):
     found.collect()
     plan = _plan(found).split("Initial Plan")[0]
     assert plan.count("FileScan") == 1 and plan.count("ReusedExchange") == 1
+
+
+def test_sessions_keep_no_rows_in_hash_tables_and_read_the_log_once(stored):
+    rows = stored.withColumn("key", F.col("id") % 3)
+    found = gap_sessions(rows, "key", "at", "id", 1800, copies_share_tiebreak=True)
+    assert found.count() == 40
+    plan = _plan(found)
+    assert "Aggregate" not in plan and "Join" not in plan
+    assert plan.count("FileScan") == 1 and plan.count("Sort [") == 2
