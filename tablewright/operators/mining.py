@@ -8,15 +8,26 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.fpm import FPGrowth, PrefixSpan
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tablewright.operators.joins import join_by_common_keys
+from tablewright.shipping import ship_by_value
 from tablewright.sinks.files import materialize
 
+ship_by_value(__name__)
+
 # Only keys with more events than this are looked at for events that can't matter.
 MANY_EVENTS = 10_000
+# Recommendations: users that share a copy of the item shares, and how many shares and new items one copy has.
+GROUP_USERS = 20_000
+PART_SHARES = 2_000_000
+PART_ITEMS = 10_000
+SCORES_AT_ONCE = 1_000_000
 
 _PAIRS = """
 flatten(transform(_items, (x, i) ->
@@ -88,41 +99,79 @@ def recommend_unseen(sets: DataFrame, user: str, items: str, k: int) -> DataFram
     user's items, of the share of that item's holders who also have the new one; ties go to the item
     that is smaller by code point.  Where that gives fewer than ``k``, the items that most users have follow, with
     the score 0, or for users without any item the share of users who have them.
+
+    Groups of users meet a copy of the shares, so that no candidates but the best ones leave a task.  Shares of
+    very many items are dealt out by the new item, and each part of them finds its own best ones.
     """
-    held = sets.select(F.col(user).alias("user"), F.explode(items).alias("item")).where(F.col("item").isNotNull())
-    holders = held.groupBy("item").agg(F.count("*").alias("holders"))
-    pairs = pair_counts(sets, items)
+    spark = sets.sparkSession
+    users = sets.select(F.col(user).alias("user"), F.array_compact(items).alias("items"))
+    n_users = users.count()
+    holders = users.select(F.explode("items").alias("item")).groupBy("item").agg(F.count("*").alias("holders"))
+    pairs = pair_counts(users)
     both_ways = pairs.unionByName(pairs.select(F.col("item_b").alias("item_a"), F.col("item_a").alias("item_b"), "sets"))
     also_held = both_ways.withColumnRenamed("item_a", "item").join(holders, "item")
     likely = also_held.select("item", F.col("item_b").alias("other"), (F.col("sets") / F.col("holders")).alias("share"))
-    # An item stands for itself with a NULL share, which marks it as held.
-    likely = likely.unionByName(holders.select("item", F.col("item").alias("other"), F.lit(None).cast("double").alias("share")))
-    scored = held.join(likely, "item").groupBy("user", "other").agg(
-        F.sum("share").alias("score"), F.bool_or(F.col("share").isNull()).alias("held")
-    )
-    best = Window.partitionBy("user").orderBy(F.desc("score"), "other")
-    known = scored.where("NOT held").withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
-    known = materialize(sets.sparkSession, known.select("user", "rank", "other", "score"), "recommendations")
-
-    # Who gets fewer than k that way is also offered popular items.  Leaving out what they have or are offered
-    # already, the first k plus as many as they have are enough.
-    had = held.groupBy("user").agg(F.count("*").alias("had"))
-    offered = known.groupBy("user").agg(F.count("*").alias("offered"))
-    users = sets.select(F.col(user).alias("user")).join(had, "user", "left").join(offered, "user", "left").fillna(0)
-    short = users.where(F.col("offered") < k)
-    places = short.select("*", F.explode(F.expr(f"sequence(1L, had + {k})")).alias("place"))
-    popular = holders.withColumn("place", F.row_number().over(Window.orderBy(F.desc("holders"), "item")).cast("long"))
-    wanted = places.groupBy("place").agg(F.count("*").alias("n")).join(popular, "place")
-    total = places.count()
-    taken = held.unionByName(known.select("user", F.col("other").alias("item"))).withColumnRenamed("item", "other")
-    more = join_by_common_keys(places, wanted.withColumnRenamed("item", "other"), "place", "n", total).join(taken, ["user", "other"], "left_anti")
-    next_best = F.col("offered") + F.row_number().over(Window.partitionBy("user").orderBy("place"))
-    n_users = sets.count()
-    more = more.withColumn("rank", next_best).where(F.col("rank") <= k).withColumn(
-        "score", F.when(F.col("had") == 0, F.col("holders") / F.lit(max(n_users, 1))).otherwise(0.0)
-    )
-    columns = ["user", "rank", "other", "score"]
-    return known.select(*columns).unionByName(more.select(*columns)).withColumn("rank", F.col("rank").cast("int"))
+    # An item stands for itself with the number of its holders.
+    likely = likely.unionByName(holders.select("item", F.col("item").alias("other"), F.col("holders").cast("double").alias("share")))
+    likely = materialize(spark, likely, "item-shares")
+    n_shares, n_items = likely.agg(F.count("*"), F.count_if(F.col("item") == F.col("other"))).first()
+
+    groups, parts = n_users // GROUP_USERS + 1, max(n_shares // PART_SHARES, n_items // PART_ITEMS) + 1
+    asking = users.withColumn("group", F.pmod(F.xxhash64("user"), F.lit(groups)))
+    asking = asking.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    offers = likely.withColumn("part", F.pmod(F.xxhash64("other"), F.lit(parts)).cast("int"))
+    offers = offers.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1)).cast("array<bigint>")))
+    both = asking.groupBy("group", "part").cogroup(offers.groupBy("group", "part"))
+    schema = T.StructType([users.schema["user"], *T.StructType.fromDDL("rank int, other string, score double, holders double")])
+    found = both.applyInArrow(lambda asked, offered: _best_unseen(asked, offered, k, n_users), schema)
+    if parts > 1:
+        best = Window.partitionBy("user").orderBy(F.desc("score"), F.desc("holders"), "other")
+        found = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    return found.select("user", "rank", "other", "score")
+
+
+def _best_unseen(asked: pa.Table, offered: pa.Table, k: int, n_users: int) -> pa.Table:
+    """The best ``k`` of the ``offered`` items for each user.  ``holders`` is 0 for those with a share."""
+    offered = offered.sort_by([("item", "ascending"), ("other", "ascending")])
+    itself = pc.equal(offered["item"], offered["other"])
+    own, shares = offered.filter(itself), offered.filter(pc.invert(itself))
+    names, holders = own["other"].combine_chunks(), own["share"].to_numpy()
+    items = pc.unique(offered["item"])
+    first = np.searchsorted(pc.index_in(shares["item"], items).to_numpy(), np.arange(len(items) + 1))
+    others, share = pc.index_in(shares["other"], names).to_numpy(), shares["share"].to_numpy()
+    popularity = np.empty(len(names))
+    popularity[np.argsort(-holders, kind="stable")] = np.arange(len(names))
+
+    lists = asked["items"].combine_chunks()
+    had = pc.list_value_length(lists).to_numpy(zero_copy_only=False)
+    held = pc.fill_null(pc.index_in(lists.flatten(), items), -1).to_numpy(zero_copy_only=False)
+    holder = np.repeat(np.arange(len(had)), had)[held >= 0]
+    held = held[held >= 0]
+    as_new = pc.fill_null(pc.index_in(items, names), -1).to_numpy(zero_copy_only=False)[held]
+    many = first[held + 1] - first[held]
+    # A few users at a time, so that their scores need little memory.
+    work = np.cumsum(np.bincount(holder, many, len(had)) + len(names)) // SCORES_AT_ONCE
+    cuts = [0, *(np.flatnonzero(np.diff(work)) + 1), len(had)]
+    found = []
+    for start, end in zip(cuts, cuts[1:]):
+        a, b = np.searchsorted(holder, [start, end])
+        ends = np.cumsum(many[a:b])
+        entry = np.arange(ends[-1] if b > a else 0) + np.repeat(first[held[a:b]] - ends + many[a:b], many[a:b])
+        place = np.repeat((holder[a:b] - start) * len(names), many[a:b]) + others[entry]
+        score = np.bincount(place, share[entry], (end - start) * len(names)).reshape(end - start, len(names))
+        order = np.where(score > 0, -score, popularity + 1)
+        known = as_new[a:b] >= 0
+        order[holder[a:b][known] - start, as_new[a:b][known]] = np.inf
+        best = np.argsort(order, axis=1, kind="stable")[:, :k]
+        row, rank = np.nonzero(np.take_along_axis(order, best, 1) < np.inf)
+        item = best[row, rank]
+        likely = score[row, item]
+        popular = np.where(likely > 0, 0.0, holders[item])
+        likely = np.where((likely > 0) | (had[start + row] > 0), likely, popular / n_users)
+        found.append((start + row, rank + 1, item, likely, popular))
+    row, rank, item, likely, popular = (np.concatenate(c) for c in zip(*found))
+    columns = [asked["user"].take(pa.array(row)), pa.array(rank, pa.int32()), names.take(pa.array(item)), likely, popular]
+    return pa.table(columns, ["user", "rank", "other", "score", "holders"])
 
 
 def frequent_sequences(

@@ -107,3 +107,29 @@ def test_recommendations_skip_seen_items_and_beat_random_on_held_out(spark):
     hits = sum(item == held_out.get(user) for (user, _), item in results[0].items())
     assert hits / len(held_out) > 1.5 * 5 / 12
     assert mining.recommend_unseen(df.limit(0), "customer", "models", 5).count() == 0
+
+
+def test_recommendations_are_the_same_in_small_groups_and_parts(spark, monkeypatch):
+    for name, size in [("GROUP_USERS", 20), ("PART_SHARES", 30), ("PART_ITEMS", 4), ("SCORES_AT_ONCE", 40)]:
+        monkeypatch.setattr(mining, name, size)
+    rows = [*_sets(), (900, ["alone", None]), (901, [])]
+    sets = spark.createDataFrame(rows, "k bigint, items array<string>")
+    got: dict = {}
+    for r in mining.recommend_unseen(sets, "k", "items", 3).collect():
+        got[r.user, r.rank] = r.other, r.score
+    want = {}
+    holders = {i: _support(rows, [i]) for i in [*ITEMS, "alone"]}
+    for user, held in rows:
+        own = [i for i in held if i]
+        score = {o: sum(_support(rows, [i, o]) / holders[i] for i in own) for o in holders if o not in own}
+        best = sorted(score, key=lambda o: (-round(score[o], 9), 0 if score[o] else -holders[o], o))[:3]
+        want |= {(user, n): (o, score[o] if own else holders[o] / len(rows)) for n, o in enumerate(best, 1)}
+    assert got.keys() == want.keys()
+    assert all(math.isclose(got[key][1], want[key][1]) for key in want)
+    ties = [key for key in want if got[key][0] != want[key][0]]
+    assert not ties, [(got[key], want[key]) for key in ties]
+
+
+def test_only_the_best_candidates_are_shuffled(sets):
+    plan = mining.recommend_unseen(sets, "k", "items", 3)._jdf.queryExecution().executedPlan().toString()
+    assert "CoGroups" in plan and "Window" not in plan and "Aggregate" not in plan
