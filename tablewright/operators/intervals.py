@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.operators.sequences import time_bucket
+from tablewright.sinks.files import materialize
 
 
 def open_counts(intervals: DataFrame, start: str, end: str, bucket_seconds: int = 3600) -> DataFrame:
@@ -16,8 +17,11 @@ def open_counts(intervals: DataFrame, start: str, end: str, bucket_seconds: int
 
     Starts and ends at one moment combine before the shuffle.  A bucket's running total starts from the sum of
     all earlier buckets, so only one row per bucket is ever added up in one task.
+
+    The intervals are stored first: they are read twice, and tasks that find them have no memory left for sums.
     """
-    known = intervals.where(F.col(start).isNotNull() & F.col(end).isNotNull())
+    known = intervals.where(F.col(start).isNotNull() & F.col(end).isNotNull()).select(start, end)
+    known = materialize(intervals.sparkSession, known, "intervals")
 
     def change(moment: Column, by: int) -> Column:
         return F.struct(moment.alias("moment"), F.lit(by).alias("change"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.masking import mask_keep_last
 from tablewright.operators import columns, dates
+from tablewright.operators.intervals import daily_peaks
 from tablewright.operators.sequences import gap_sessions, time_bucket, with_previous
 from tablewright.sources.documents import parse_documents, read_documents
 
@@ -98,3 +99,12 @@ def test_sessions_keep_no_rows_in_hash_tables_and_read_the_log_once(stored):
     plan = _plan(found)
     assert "Aggregate" not in plan and "Join" not in plan
     assert plan.count("FileScan") == 1 and plan.count("Sort [") == 2
+
+
+def test_peaks_are_counted_over_stored_sessions(stored):
+    rows = stored.withColumn("key", F.col("id") % 3)
+    sessions = gap_sessions(rows, "key", "at", "id", 1800)
+    found = daily_peaks(sessions, "session_start", "session_end")
+    assert found.count() == 40
+    plan = _plan(found)
+    assert "FileScan" in plan and "name:string" not in plan and "key#" not in plan
