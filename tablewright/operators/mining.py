@@ -197,13 +197,14 @@ def frequent_sequences(
     if longest is None:
         return spark.createDataFrame([], "items array<string>, support bigint")
 
-    many = slim.join(sizes.where(F.col("n") > MANY_EVENTS), "key", "left_semi")
+    # There are few keys with many events.  Joins with them sort no events, so tasks need little memory.
+    many = slim.join(F.broadcast(sizes.where(F.col("n") > MANY_EVENTS)), "key", "left_semi")
     own = many.groupBy("key").agg(F.count_distinct("item").alias("own"))
-    had = many.groupBy("key", "period").agg(F.count_distinct("item").alias("had")).join(own, "key")
+    had = many.groupBy("key", "period").agg(F.count_distinct("item").alias("had")).join(F.broadcast(own), "key")
     so_far = Window.partitionBy("key").orderBy("period").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rounds = had.withColumn("rounds", F.count_if(F.col("had") == F.col("own")).over(so_far))
     ends = rounds.where(F.col("rounds") >= longest).groupBy("key").agg(F.min("period").alias("end"))
-    needed = slim.join(ends, "key", "left").where(F.col("end").isNull() | (F.col("period") <= F.col("end")))
+    needed = slim.join(F.broadcast(ends), "key", "left").where(F.col("end").isNull() | (F.col("period") <= F.col("end")))
 
     ordered = F.sort_array(F.collect_list(F.struct("at", "item")))
     sequences = needed.groupBy("key").agg(F.transform(ordered, lambda e: F.array(e["item"])).alias("sequence"))

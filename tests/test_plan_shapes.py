@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewright.functions.masking import mask_keep_last
-from tablewright.operators import columns, dates
+from tablewright.operators import columns, dates, mining
 from tablewright.operators.intervals import daily_peaks
 from tablewright.operators.sequences import gap_sessions, time_bucket, with_previous
+from tablewright.sinks.files import materialize
 from tablewright.sources.documents import parse_documents, read_documents
 
 
@@ -108,3 +109,23 @@ def test_peaks_are_counted_over_stored_sessions(stored):
     assert found.count() == 40
     plan = _plan(found)
     assert "FileScan" in plan and "name:string" not in plan and "key#" not in plan
+
+
+def test_events_are_not_sorted_to_find_keys_with_many(spark, monkeypatch):
+    stored_plans = []
+
+    def keep_plan(session, df, label):
+        stored_plans.append(_plan(df))
+        return materialize(session, df, label)
+
+    monkeypatch.setattr(mining, "materialize", keep_plan)
+    monkeypatch.setattr(mining, "MANY_EVENTS", 3)
+    events = spark.createDataFrame([(k, i, n) for k in range(4) for n, i in enumerate("abab"[k // 2 :])], "who bigint, item string, at bigint")
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = mining.frequent_sequences(events, "who", "item", ["at"], F.col("at"), 4)
+        assert {tuple(r["items"]): r.support for r in found.collect()}["b", "a", "b"] == 4
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    assert "BroadcastHashJoin [key" in stored_plans[0] and "SortMergeJoin [key" not in stored_plans[0]
