activity_log_append: find each day of the log by its date

Symptom: The load read the whole log again for each of its 93 arrival days.
Evidence: 427 million rows read for a log of 4.4 million; Parquet scans skip nothing by a TIMESTAMP_NTZ range.
Fix: The log is stored once with its arrival dates, and each day's scan skips other days by that date.
Effect: at 1 GB of input CPU 1588 -> 855 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 54.36 -> 4.28 GB, longest task 6 -> 12 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 6609 -> 2587 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 325.87 -> 26.71 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1652 -> 828 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 53.73 -> 4.21 GB, longest task 5 -> 13 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -296,18 +296,19 @@ APPEND_SCHEMA = T.StructType([*schemas.ACTIVITY_LOG.fields, T.StructField("arriv
 
 
 def append_by_arrival_day(log: DataFrame, target: str, commit_log: str, stop_after: int | None = None) -> list:
-    """Append the log to ``target`` one arrival day at a time, resuming after committed days.
+    """Append the log, which has an ``arrival_date``, to ``target`` one arrival day at a time, resuming after
+    committed days.
 
-    Each day is read with a range filter on ``received_at`` (pushed down to the scan).
+    Parquet scans skip nothing by a TIMESTAMP_NTZ range, but they do by a date: if the log is stored with its
+    ``arrival_date`` in about the order of arrival, each day reads little more than its own rows.
     """
-    days = sorted(
-        r.d for r in log.select(F.col("received_at").cast("date").alias("d")).distinct().collect()
-    )
+    days = sorted(r.arrival_date for r in log.select("arrival_date").distinct().collect())
     batches = []
     for day in days:
         start = dt.datetime.combine(day, dt.time())
         rows = log.where(
-            (F.col("received_at") >= ntz_literal(start))
+            (F.col("arrival_date") == F.lit(day))
+            & (F.col("received_at") >= ntz_literal(start))
             & (F.col("received_at") < ntz_literal(start + dt.timedelta(days=1)))
         ).withColumn("arrival_date", F.lit(day))
         batches.append((day, rows))
@@ -327,8 +328,10 @@ def activity_log_append(spark: SparkSession, data_dir: str, stop_after: int = 30
     target, commits = f"{run}/dataset", f"{run}/_commits"
     nothing = log.limit(0).withColumn("arrival_date", F.lit(None).cast("date"))
     nothing.write.parquet(target)  # an empty log leaves an empty dataset
-    append_by_arrival_day(log, target, commits, stop_after=stop_after)
-    append_by_arrival_day(log, target, commits)
+    dated = files.materialize(spark, log.withColumn("arrival_date", F.col("received_at").cast("date")), "activity-arrivals")
+    append_by_arrival_day(dated, target, commits, stop_after=stop_after)
+    append_by_arrival_day(dated, target, commits)
+    files.discard(spark, dated)
     return read_appended(spark, target)
 
 
