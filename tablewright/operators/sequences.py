@@ -126,13 +126,8 @@ def merge_sessions(sessions: DataFrame, key: str, gap_seconds: int) -> DataFrame
     Takes and returns the columns of :func:`gap_sessions`; parts of one session can come from separate runs of
     it, over any split of the rows.
     """
-    in_order = Window.partitionBy(key).orderBy("session_start", "session_end")
-    reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    apart = reached.isNull() | (epoch_micros("session_start") - epoch_micros(reached) > F.lit(gap_seconds * 1_000_000))
-    marked = sessions.withColumn("_begins", F.when(apart, F.col("session_start")))
-    whole = marked.withColumn("_start", F.max("_begins").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
-    return (
-        whole.groupBy(key, "_start")
-        .agg(F.max("session_end").alias("session_end"), F.sum("actions").alias("actions"))
-        .select(key, F.col("_start").alias("session_start"), "session_end", "actions")
-    )
+    in_order = Window.partitionBy(key).orderBy("session_start")
+    # Parts may overlap, so each is taken to last as long as any before it.
+    reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    parts = sessions.withColumn("session_end", reached)
+    return _without_gaps(parts, in_order, gap_seconds).select(key, "session_start", "session_end", "actions")

@@ -89,3 +89,21 @@ def test_gap_sessions_count_copies_once(spark):
     got = sequences.gap_sessions(df, "k", "ts", "id", gap_seconds=1800, copies_share_tiebreak=True)
     got_rows = sorted((r.k, r.session_start, r.session_end, r.actions) for r in got.collect())
     assert got_rows == _sessions_brute(rows, 1800)
+
+
+def test_overlapping_parts_of_sessions_are_merged_in_sorted_rows(spark):
+    def at(minutes):
+        return dt.datetime(2025, 1, 1) + dt.timedelta(minutes=minutes)
+
+    parts = [
+        *[(1, at(0), at(100), 5), (1, at(0), at(0), 1), (1, at(10), at(20), 2), (1, at(130), at(130), 1)],  # 30 minutes after the longest
+        *[(1, at(161), at(170), 3), (1, at(161), at(170), 3)],
+        *[(2, at(5), at(5), 1), (None, at(5), at(6), 2)],
+    ]
+    df = spark.createDataFrame(parts, "k bigint, session_start timestamp_ntz, session_end timestamp_ntz, actions bigint")
+    got = sequences.merge_sessions(df, "k", 1800)
+    expected = {(1, at(0), at(130), 9), (1, at(161), at(170), 6), (2, at(5), at(5), 1), (None, at(5), at(6), 2)}
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan and plan.count("Sort [") == 1
+    assert got.schema.simpleString() == df.schema.simpleString()
+    assert len(found := got.collect()) == 4 and set(map(tuple, found)) == expected
